@@ -22,7 +22,7 @@ from paymart.operators.merge import classify_changes, classify_rate_changes
 from paymart.operators.metrics import daily_metrics, eligible_payments
 from paymart.plans.runs import Run, distinct_days, upsert_step
 from paymart.schemas import FX_RATES, MART, PAYMENTS, BASE_CURRENCY, TableSpec
-from paymart.session import checkpointed
+from paymart.session import materialize
 from paymart.sources.tables import Warehouse
 
 
@@ -71,12 +71,17 @@ def load_feed(
     out = LoadReport(spec.name)
     if not days:
         return out
-    step_inc = f"{spec.name}_increment"
+    day_col = spec.day_of()
+    if run.state(spec.name) == "staged":
+        # Resumed after the new days were staged: only publishing is left.
+        upsert_step(run, spec, None, [])
+        return out
     conformed = _conformer(spec)(feed)
     scoped = conformed.filter(F.col("business_day").isin(days) | F.col("business_day").isNull())
-    scoped = checkpointed(scoped)
-    checked = checkpointed(V.dedupe_by_key(V.valid_rows(scoped, spec, days), spec))
-    day_col = spec.day_of()
+    scoped = materialize(scoped, run.stage_path(f"{spec.name}_lines"))
+    checked = materialize(
+        V.dedupe_by_key(V.valid_rows(scoped, spec, days), spec), run.stage_path(f"{spec.name}_checked")
+    )
     failed = distinct_days(checked.filter("conflict").select(day_col.alias("day")))
     if failed and not per_day_conflicts:
         raise V.ConflictingRowsError(f"{spec.name}: conflicting rows for one key on {failed}")
@@ -106,11 +111,9 @@ def load_feed(
         out.updated = int(counts.get("update", 0))
         out.unchanged = int(counts.get("unchanged", 0))
         out.increment_rows = out.inserted + out.updated + out.unchanged
-    if run.state(step_inc) is None:
-        wh.replace_increment(spec, increment)
-        if rejects is not None:
-            wh.replace_rejects(spec.name, rejects, good)
-        run.mark(step_inc, "published")
+    wh.replace_increment(spec, increment)
+    if rejects is not None:
+        wh.replace_rejects(spec.name, rejects, good)
     run.checkpoint_stop(f"{spec.name}:increment")
     inc = wh.read_increment(spec)
     touched = distinct_days(inc.select(day_col.alias("day")))
@@ -122,14 +125,14 @@ def refresh_mart(run: Run, days: Sequence[dt.date]) -> None:
     """Recompute the given days' metrics and upsert them (nothing deleted)."""
     wh = run.wh
     days = sorted(set(days))
-    step_inc = "mart_metrics_increment"
-    if run.state(step_inc) is None:
-        eligible = eligible_payments(wh.read(PAYMENTS, with_day=True), days[0], days[-1]).filter(
-            F.col("date_update").isin(days)
-        )
-        metrics = daily_metrics(eligible, wh.read(FX_RATES), days[0], days[-1])
-        wh.replace_increment(MART, metrics)
-        run.mark(step_inc, "published")
+    if run.state(MART.name) == "staged":
+        upsert_step(run, MART, None, [])
+        return
+    eligible = eligible_payments(wh.read(PAYMENTS, with_day=True), days[0], days[-1]).filter(
+        F.col("date_update").isin(days)
+    )
+    metrics = daily_metrics(eligible, wh.read(FX_RATES), days[0], days[-1])
+    wh.replace_increment(MART, metrics)
     inc = wh.read_increment(MART)
     touched = distinct_days(inc.select(F.col("date_update").alias("day")))
     upsert_step(run, MART, inc, touched)

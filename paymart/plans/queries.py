@@ -21,7 +21,7 @@ from paymart.operators import validate as V
 from paymart.operators.merge import classify_changes, classify_rate_changes
 from paymart.plans import jobs
 from paymart.schemas import FX_RATES, MART, PAYMENTS, PAYMENT_FIELDS, RATE_FIELDS
-from paymart.session import checkpointed, new_run_dir
+from paymart.session import materialize, new_run_dir
 from paymart.sources.feeds import read_feed_table, read_rate_feed_table
 from paymart.sources.tables import StopRequested, Warehouse
 
@@ -100,7 +100,7 @@ def rate_rejects(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
 
 
 def _increment(spark, tables_dir, spec, conformed, day, label) -> DataFrame:
-    checked = checkpointed(V.dedupe_by_key(V.valid_rows(conformed, spec, [day]), spec))
+    checked = materialize(V.dedupe_by_key(V.valid_rows(conformed, spec, [day]), spec), label=label)
     bad = checked.filter("conflict").limit(5).collect()
     if bad:
         raise V.ConflictingRowsError(f"{spec.name}: conflicting rows for one key on {day}")
@@ -228,7 +228,7 @@ def metrics_from_feed(spark, tables_dir, day: dt.date = RATE_DAY) -> DataFrame:
 
 
 def transactions_increment_rows(conformed: DataFrame, day: dt.date) -> DataFrame:
-    checked = checkpointed(V.payments_increment(conformed, [day]))
+    checked = materialize(V.payments_increment(conformed, [day]), label="feed-increment")
     if checked.filter("conflict").limit(1).count():
         raise V.ConflictingRowsError(f"payments: conflicting rows for one key on {day}")
     return V.increment_of(checked, PAYMENTS)

@@ -1,13 +1,15 @@
 """Restartable runs.
 
 A job records its progress in the warehouse's run log: for every table it
-replaces, ``staged`` once the new content of the touched days is written to
-the staging folder and ``published`` once it has replaced the table's days;
-``finished`` when the job is done.  Running a job again with the same name
-resumes its last unfinished attempt: published steps are skipped, staged
-steps are published again from the staged copy (never recomputed from a
-table that may be half replaced), the rest is computed.  After a finished
-attempt the same name starts a new attempt from scratch.
+replaces, ``staged`` once the new content of the touched days is completely
+written to the staging folder, and ``finished`` when the job is done.
+Running a job again with the same name resumes its last unfinished attempt:
+staged steps are published again from the staged copy (publishing is
+idempotent, and a table that may be half replaced is never read to recompute
+them), the remaining steps are computed.  Every write before a table's
+staged mark (increments, rejects of a load day) replaces its target, so
+redoing it is harmless.  After a finished attempt the same name starts a new
+attempt from scratch.
 """
 
 from __future__ import annotations
@@ -47,7 +49,6 @@ class Run:
             self.attempt = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             self.states = {}
             self.resumed = False
-            wh.mark(job, self.attempt, "job", "started")
         slug = "".join(ch if ch.isalnum() else "_" for ch in job)
         self.stage_root = f"{shared_dir(wh.spark)}/paymart-staging/{slug}/{self.attempt}"
 
@@ -82,11 +83,8 @@ def upsert_step(run: Run, spec, increment, touched_days) -> None:
     step = spec.name
     stage_path = run.stage_path(step)
     state = run.state(step)
-    if state == "published":
-        return
     if state != "staged":
         if not touched_days:
-            run.mark(step, "published", {"days": []})
             return
         new = upsert_rows(wh.read_days(spec, touched_days), increment, spec)
         wh.stage(spec, new, stage_path)
@@ -97,7 +95,6 @@ def upsert_step(run: Run, spec, increment, touched_days) -> None:
         wh.publish(spec, stage_path, days[: len(days) // 2])
         raise StopRequested(f"stopped while publishing {step}")
     wh.publish(spec, stage_path)
-    run.mark(step, "published")
 
 
 def distinct_days(df, column: str = "day") -> list[dt.date]:

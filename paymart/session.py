@@ -31,12 +31,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/paymart-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, spark: SparkSession | None = None):
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+def materialize(df, path: str | None = None, label: str = "materialized"):
+    """Write ``df`` as Parquet under the shared folder and read it back.
 
-    Used before a decision that must not be recomputed differently (conflict
-    checks) and before writes that read the table they replace.
+    Cuts the lineage (a lost executor recomputes from these files, not from
+    the feed) and computes ``df`` exactly once, unlike an RDD checkpoint of an
+    uncached plan.  Used before decisions that must not be recomputed
+    differently (conflict checks) and before writes that depend on them.
     """
-    spark = spark or df.sparkSession
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = path or new_run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

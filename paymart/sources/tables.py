@@ -49,24 +49,87 @@ class StopRequested(RuntimeError):
     """Raised by a job asked to stop at a given step (used to exercise restarts)."""
 
 
-def clustered(df: DataFrame, spec: TableSpec, files_per_day: int) -> DataFrame:
-    """Rows with their day column, hashed into ``files_per_day`` groups per day
-    and sorted by day then the sort columns within each task."""
+def clustered(df: DataFrame, spec: TableSpec, buckets_per_day: int) -> DataFrame:
+    """Rows with their day column, spread by a hash of the table's hash
+    columns into ``buckets_per_day`` groups per day, sorted by day then the
+    sort columns within each task.
+
+    The shuffle is a ``rebalance``: adaptive execution coalesces small
+    (day, bucket) groups into one task and splits large ones, so the number of
+    files per day follows the data volume (``advisoryPartitionSizeInBytes``)
+    rather than a fixed count, and a hot day cannot stall one task.
+    """
     if spec.day_source is not None:
         df = df.withColumn(spec.day_column, spec.day_of())
-    bucket = F.pmod(F.xxhash64(*spec.hash_columns), F.lit(max(1, files_per_day)))
-    return df.repartition(F.col(spec.day_column), bucket).sortWithinPartitions(
-        spec.day_column, *spec.sort_columns
+    bucket = F.pmod(F.xxhash64(*spec.hash_columns), F.lit(max(1, buckets_per_day)))
+    return (
+        df.withColumn("_bucket", bucket)
+        .hint("rebalance", spec.day_column, "_bucket")
+        .drop("_bucket")
+        .sortWithinPartitions(spec.day_column, *spec.sort_columns)
     )
 
 
+def partition_days(spark: SparkSession, path: str, day_column: str) -> set[dt.date]:
+    """Days that have a partition folder under ``path`` (from the file listing)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return set()
+    prefix = f"{day_column}="
+    return {
+        dt.date.fromisoformat(part[len(prefix):])
+        for f in files
+        for part in f.split("/")
+        if part.startswith(prefix)
+    }
+
+
+def replace_day_partitions(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    day_column: str,
+    days: Iterable[dt.date],
+    sort_columns: Sequence[str] = (),
+) -> None:
+    """Make the given days of a day-partitioned table hold exactly ``rows``.
+
+    Days with rows are replaced in one dynamic overwrite; a day left with no
+    rows whose partition exists is emptied by a static overwrite of its
+    folder (a dynamic overwrite with no rows would leave it as it was).
+    ``rows`` must be materialised or independent of ``path``.
+    """
+    days = sorted(set(days))
+    if not days:
+        return
+    rows = rows.filter(F.col(day_column).isin(days))
+    with_rows = {r[0] for r in rows.select(day_column).distinct().collect()}
+    if with_rows:
+        (
+            rows.hint("rebalance", day_column)
+            .sortWithinPartitions(day_column, *sort_columns)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day_column)
+            .parquet(path)
+        )
+    existing = partition_days(spark, path, day_column)
+    empty_schema = StructType([f for f in rows.schema.fields if f.name != day_column])
+    for day in days:
+        if day not in with_rows and day in existing:
+            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
+                f"{path}/{day_column}={day.isoformat()}"
+            )
+
+
 class Warehouse:
     """Stored tables of one deployment, under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_day: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets_per_day: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_day = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets_per_day = buckets_per_day or 64
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -86,12 +149,8 @@ class Warehouse:
     def init_tables(self, reset: bool = False) -> None:
         """Create every missing table empty; with ``reset``, empty them all."""
         for spec in TABLES.values():
-            for name, schema in (
-                (spec.name, spec.stored_schema),
-                (f"{spec.name}_inc", spec.schema),
-            ):
-                if reset or not self.exists(name):
-                    self._write_empty(name, schema)
+            if reset or not self.exists(spec.name):
+                self._write_empty(spec.name, spec.stored_schema)
 
     def _write_empty(self, name: str, schema: StructType) -> None:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
@@ -99,13 +158,11 @@ class Warehouse:
     def load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a whole table with ``rows`` in the clustered layout."""
         (
-            clustered(rows.select(*spec.columns), spec, self.files_per_day)
+            clustered(rows.select(*spec.columns), spec, self.buckets_per_day)
             .write.mode("overwrite")
             .partitionBy(spec.day_column)
             .parquet(self.path(spec.name))
         )
-        if not self.exists(f"{spec.name}_inc"):
-            self._write_empty(f"{spec.name}_inc", spec.schema)
 
     # ---------------------------------------------------------------- reads
     def read(self, spec: TableSpec, with_day: bool = False) -> DataFrame:
@@ -140,7 +197,7 @@ class Warehouse:
     def stage(self, spec: TableSpec, rows: DataFrame, stage_path: str) -> None:
         """Write the new content of some days to ``stage_path`` (clustered)."""
         (
-            clustered(rows.select(*spec.columns), spec, self.files_per_day)
+            clustered(rows.select(*spec.columns), spec, self.buckets_per_day)
             .write.mode("overwrite")
             .partitionBy(spec.day_column)
             .parquet(stage_path)
@@ -164,40 +221,24 @@ class Warehouse:
         )
 
     def replace_rejects(self, name: str, rows: DataFrame, days: Iterable[dt.date]) -> None:
-        """Replace the quarantined lines of each load day in ``days``.
-
-        Days with rows are replaced in one dynamic overwrite; a day left with
-        none gets its partition emptied by a static overwrite of that folder.
-        """
-        days = sorted(set(days))
-        if not days:
-            return
-        path = self.path(f"{name}_rej")
+        """Replace the quarantined lines of each load day in ``days``."""
         rows = rows.select(*[f.name for f in REJECTS_SCHEMA.fields])
-        with_rows = {r["load_day"] for r in rows.select("load_day").distinct().collect()}
-        if with_rows:
-            (
-                rows.repartition("load_day")
-                .sortWithinPartitions("load_day", "source_file", "line_no")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load_day")
-                .parquet(path)
-            )
-        empty_schema = StructType([f for f in REJECTS_SCHEMA.fields if f.name != "load_day"])
-        for day in days:
-            if day not in with_rows:
-                self.spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                    f"{path}/load_day={day.isoformat()}"
-                )
+        replace_day_partitions(
+            self.spark, self.path(f"{name}_rej"), rows, "load_day", days, ("source_file", "line_no")
+        )
 
     # -------------------------------------------------------------- run log
     def log_path(self) -> str:
         return self.path("_run_log")
 
+    def _job_log(self, job: str) -> str:
+        slug = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in job)
+        return f"{self.log_path()}/{slug}"
+
     def run_log(self, job: str) -> DataFrame:
+        """Marks of one job (each job has its own folder, read on its own)."""
         try:
-            df = self.spark.read.schema(RUN_LOG_SCHEMA).json(self.log_path())
+            df = self.spark.read.schema(RUN_LOG_SCHEMA).json(self._job_log(job))
         except Exception:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return df.filter(F.col("job") == job)
@@ -205,5 +246,5 @@ class Warehouse:
     def mark(self, job: str, attempt: str, step: str, state: str, detail: dict | None = None) -> None:
         row = (job, attempt, step, state, json.dumps(detail or {}, default=str), dt.datetime.now())
         self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self.log_path()
+            self._job_log(job)
         )
