@@ -33,10 +33,24 @@ NULL_TOKENS = (
 )
 
 
-def null_if_token(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal (no backslashes expected in ``value``)."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_if_token_sql(column: str, tokens: Iterable[str] = NULL_TOKENS) -> str:
+    listed = ", ".join(sql_string(t) for t in tokens)
+    c = quote(column)
+    return f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END"
+
+
+def null_if_token(column: str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """NULL when the field is NULL or exactly one of ``tokens``; else unchanged.
 
     No trimming and no case folding: `` NA`` and ``na`` stay text.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(~col.isin(*tokens), col)
+    return F.expr(null_if_token_sql(column, tokens))

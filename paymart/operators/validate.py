@@ -15,15 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions import (
-    conform_integer,
-    conform_rate,
-    conform_text,
-    conform_uuid,
-    null_if_token,
-    parse_calendar_date,
-    parse_wall_clock,
-)
+from paymart.functions import null_if_token, parse_wall_clock
+from paymart.functions.conform import DECIMAL_PATTERN, integer_sql, rate_sql, text_sql, uuid_sql, wall_clock_sql
+from paymart.functions.nulls import quote
 from paymart.schemas import PAYMENT_FIELDS, PAYMENTS, RATE_FIELDS, FX_RATES, TableSpec
 
 # Byte limits of the staging text columns.
@@ -39,15 +33,18 @@ class RejectedLinesError(ValueError):
     """Strict mode found lines that cannot be loaded."""
 
 
-def _reason(name: str, raw: Column, value: Column, kind: str | Column) -> Column:
-    kind_col = F.lit(kind) if isinstance(kind, str) else kind
-    return F.when(raw.isNull(), F.lit(f"{name}:null")).when(
-        value.isNull(), F.concat(F.lit(f"{name}:"), kind_col)
+def _reason_sql(name: str, text: str, value: str, kind_sql: str) -> str:
+    return (
+        f"CASE WHEN {quote(text)} IS NULL THEN '{name}:null' "
+        f"WHEN {quote(value)} IS NULL THEN concat('{name}:', {kind_sql}) END"
     )
 
 
-def _reasons(parts: Sequence[Column]) -> Column:
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*parts))))
+def _reasons(parts: Sequence[str]) -> Column:
+    """Sorted, distinct, non-null reasons.  Built from ``array_except`` and
+    ``sort_array`` rather than lambda-based array functions, which would take
+    the whole projection out of generated code."""
+    return F.expr(f"sort_array(array_except(array({', '.join(parts)}), array(CAST(NULL AS STRING))))")
 
 
 def normalize_feed_nulls(feed: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
@@ -59,13 +56,9 @@ def normalize_feed_nulls(feed: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS
 
 def parse_feed_dates(feed: DataFrame) -> DataFrame:
     """Wall-clock timestamp and business day of every feed line."""
-    ts = parse_wall_clock(null_if_token("transaction_dt"))
-    return feed.select(
-        "source_file",
-        "line_no",
-        ts.alias("transaction_dt"),
-        ts.cast("date").alias("business_day"),
-    )
+    text = feed.select("source_file", "line_no", null_if_token("transaction_dt").alias("_t"))
+    parsed = text.select("source_file", "line_no", parse_wall_clock("_t").alias("transaction_dt"))
+    return parsed.select("source_file", "line_no", "transaction_dt", F.col("transaction_dt").cast("date").alias("business_day"))
 
 
 def raw_record(fields: Sequence[str]) -> Column:
@@ -73,6 +66,43 @@ def raw_record(fields: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*[F.col(c) for c in fields]))
 
 
+def _lineage(feed: DataFrame) -> list[str]:
+    return [c for c in ("source_file", "line_no", "received_at") if c in feed.columns]
+
+
+def _staged_conform(
+    feed: DataFrame,
+    fields: Sequence[str],
+    typed: dict[str, str],
+    kinds: dict[str, str],
+    day: str,
+) -> DataFrame:
+    """Three projections: text with null tokens removed, typed values, then
+    reasons derived from both.  Each value is computed once (the optimizer
+    keeps projections apart when merging them would repeat costly
+    expressions), and every expression is code-generated."""
+    lineage = _lineage(feed)
+    text = feed.select(
+        *lineage,
+        *[null_if_token(c).alias(f"_t_{c}") for c in fields],
+        raw_record(fields).alias("raw_record"),
+    )
+    values = text.select(
+        *lineage,
+        "raw_record",
+        *[f"_t_{c}" for c in fields],
+        *[F.expr(typed[c]).alias(c) for c in fields],
+    )
+    reasons = _reasons([_reason_sql(c, f"_t_{c}", c, kinds[c]) for c in fields])
+    return values.select(
+        *lineage,
+        *fields,
+        F.col(day).cast("date").alias("business_day"),
+        reasons.alias("reasons"),
+        "raw_record",
+    )
+
+
 def conform_payment_feed(feed: DataFrame) -> DataFrame:
     """Typed transaction values, business day and reasons for every feed line.
 
@@ -80,54 +110,32 @@ def conform_payment_feed(feed: DataFrame) -> DataFrame:
     present) are kept; ``raw_record`` is the delivered text.  Columns a caller
     does not select are pruned by the optimizer.
     """
-    raw = {c: null_if_token(c) for c in PAYMENT_FIELDS}
-    typed: dict[str, Column] = {"operation_id": conform_uuid(raw["operation_id"])}
-    for c in INTEGER_FIELDS:
-        typed[c] = conform_integer(raw[c])
-    for c, limit in TEXT_LIMITS.items():
-        typed[c] = conform_text(raw[c], limit)
-    typed["transaction_dt"] = parse_wall_clock(raw["transaction_dt"])
-
-    kinds = {"operation_id": "bad_uuid", "transaction_dt": "bad_timestamp"}
-    kinds.update({c: "bad_integer" for c in INTEGER_FIELDS})
-    kinds.update({c: "too_long" for c in TEXT_LIMITS})
-    reasons = _reasons([_reason(c, raw[c], typed[c], kinds[c]) for c in PAYMENT_FIELDS])
-
-    lineage = [c for c in ("source_file", "line_no", "received_at") if c in feed.columns]
-    return feed.select(
-        *lineage,
-        *[typed[c].alias(c) for c in PAYMENT_FIELDS],
-        typed["transaction_dt"].cast("date").alias("business_day"),
-        reasons.alias("reasons"),
-        raw_record(PAYMENT_FIELDS).alias("raw_record"),
-    )
+    typed = {"operation_id": uuid_sql("_t_operation_id"), "transaction_dt": wall_clock_sql("_t_transaction_dt")}
+    typed.update({c: integer_sql(f"_t_{c}") for c in INTEGER_FIELDS})
+    typed.update({c: text_sql(f"_t_{c}", limit) for c, limit in TEXT_LIMITS.items()})
+    kinds = {"operation_id": "'bad_uuid'", "transaction_dt": "'bad_timestamp'"}
+    kinds.update({c: "'bad_integer'" for c in INTEGER_FIELDS})
+    kinds.update({c: "'too_long'" for c in TEXT_LIMITS})
+    return _staged_conform(feed, PAYMENT_FIELDS, typed, kinds, "transaction_dt")
 
 
 def conform_rate_feed(feed: DataFrame) -> DataFrame:
     """Typed rate values and reasons for every rate history line."""
-    raw = {c: null_if_token(c) for c in RATE_FIELDS}
-    rate, is_number = conform_rate(raw["currency_with_div"])
     typed = {
-        "currency_code": conform_integer(raw["currency_code"]),
-        "currency_code_with": conform_integer(raw["currency_code_with"]),
-        "date_update": parse_calendar_date(raw["date_update"]),
-        "currency_with_div": rate,
+        "currency_code": integer_sql("_t_currency_code"),
+        "currency_code_with": integer_sql("_t_currency_code_with"),
+        "date_update": f"CAST({wall_clock_sql('_t_date_update')} AS DATE)",
+        "currency_with_div": rate_sql("_t_currency_with_div"),
     }
-    kinds: dict[str, str | Column] = {
-        "currency_code": "bad_integer",
-        "currency_code_with": "bad_integer",
-        "date_update": "bad_date",
-        "currency_with_div": F.when(is_number, F.lit("overflow")).otherwise(F.lit("bad_decimal")),
+    kinds = {
+        "currency_code": "'bad_integer'",
+        "currency_code_with": "'bad_integer'",
+        "date_update": "'bad_date'",
+        "currency_with_div": (
+            f"CASE WHEN `_t_currency_with_div` RLIKE '{DECIMAL_PATTERN}' THEN 'overflow' ELSE 'bad_decimal' END"
+        ),
     }
-    reasons = _reasons([_reason(c, raw[c], typed[c], kinds[c]) for c in RATE_FIELDS])
-    lineage = [c for c in ("source_file", "line_no", "received_at") if c in feed.columns]
-    return feed.select(
-        *lineage,
-        *[typed[c].alias(c) for c in RATE_FIELDS],
-        typed["date_update"].alias("business_day"),
-        reasons.alias("reasons"),
-        raw_record(RATE_FIELDS).alias("raw_record"),
-    )
+    return _staged_conform(feed, RATE_FIELDS, typed, kinds, "date_update")
 
 
 def _days_literal(days: Sequence[dt.date]) -> Column:
