@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.schemas import FEED_SCHEMA, PAYMENT_FIELDS, RATE_FEED_SCHEMA, RATE_FIELDS
+from paymart.session import materialize
 
 
 class HeaderMismatchError(ValueError):
@@ -43,6 +44,7 @@ def read_delimited(
     root: str,
     files: Sequence[str],
     fields: Sequence[str],
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header as text, binding fields by header name.
 
@@ -55,6 +57,10 @@ def read_delimited(
     a task, records of a file are consecutive.  Every file's header must be a
     permutation of ``fields``; the data is then re-bound per file by name.
     A missing file fails the read.
+
+    The parsed records are landed once as Parquet (``landing_dir``, by
+    default a new folder under the shared folder), so the text is parsed a
+    single time and record ids cannot change if a task is retried.
     """
     fields = list(fields)
     n = len(fields)
@@ -76,6 +82,7 @@ def read_delimited(
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
+    raw = materialize(raw, landing_dir, label="landed-csv")
     # First record id and header of every file: one row per file.
     starts = raw.groupBy("_path").agg(F.min(F.struct("_rid", *[f"_c{i}" for i in range(n)], "_corrupt_record")).alias("h"))
     headers = starts.select(

@@ -30,7 +30,7 @@ from paymart.operators.metrics import daily_metrics, eligible_payments, global_m
 from paymart.plans.runs import Run, distinct_days, upsert_step
 from paymart.schemas import FEED_SCHEMA, FX_RATES, MART_SCHEMA, PAYMENTS, RATE_FEED_SCHEMA, TableSpec
 from paymart.session import materialize
-from paymart.sources.tables import Warehouse, replace_day_partitions
+from paymart.sources.tables import Warehouse, partition_days, replace_day_partitions
 
 STREAM_REJECT_COLUMNS = ["source_file", "line_no", "received_at", "business_day", "reasons", "raw_record"]
 
@@ -224,6 +224,7 @@ class WatermarkedMetrics:
         (
             on_time.select(*PAYMENTS.columns, "business_day", "received_at", "source_file", "line_no")
             .write.mode("overwrite")
+            .partitionBy("business_day")
             .parquet(f"{self.pending}/batch_id={batch_id}")
         )
         batch.agg(F.max("received_at").alias("clock")).write.mode("overwrite").parquet(
@@ -250,14 +251,11 @@ class WatermarkedMetrics:
         pending = self._pending()
         if pending is None:
             return
-        days = (
-            pending.select("business_day")
-            .distinct()
-            .withColumn("close_at", self._close_at())
-        )
+        # Days with pending lines, from the folder listing (no data scan).
+        present = partition_days(self.wh.spark, self.pending, "business_day")
         if clock is not None:
-            days = days.filter(F.col("close_at") <= F.lit(clock).cast("timestamp_ntz"))
-        ready = sorted(set(distinct_days(days.select(F.col("business_day").alias("day")))) - self._emitted())
+            present = {d for d in present if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) + self.lateness <= clock}
+        ready = sorted(present - self._emitted())
         if not ready:
             return
         lines = pending.filter(F.col("business_day").isin(ready))
