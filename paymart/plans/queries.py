@@ -59,13 +59,15 @@ def rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_rate_feed_table(spark, _t(tables_dir, "rate_feed"))
 
 
-def warehouse_from(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    """A fresh warehouse holding copies of the staged tables."""
-    wh = Warehouse(spark, new_run_dir(spark, label))
-    wh.load(PAYMENTS, payments(spark, tables_dir))
-    wh.load(FX_RATES, fx_rates(spark, tables_dir))
-    wh.load(MART, mart(spark, tables_dir))
-    wh.init_tables()
+def warehouse_from(spark: SparkSession, tables_dir: str, label: str, writes=("payments", "fx_rates", "mart_metrics")) -> Warehouse:
+    """A fresh warehouse holding copies of the tables a job writes; the
+    tables it only reads are read in place."""
+    readers = {"payments": payments, "fx_rates": fx_rates, "mart_metrics": mart}
+    specs = {"payments": PAYMENTS, "fx_rates": FX_RATES, "mart_metrics": MART}
+    read_only = {n: f(spark, tables_dir) for n, f in readers.items() if n not in writes}
+    wh = Warehouse(spark, new_run_dir(spark, label), read_only=read_only)
+    for name in writes:
+        wh.load(specs[name], readers[name](spark, tables_dir))
     return wh
 
 
@@ -258,19 +260,19 @@ def dashboard_views(spark, tables_dir) -> DataFrame:
 
 
 def import_transactions_day(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "import-transactions")
+    wh = warehouse_from(spark, tables_dir, "import-transactions", writes=("payments",))
     jobs.import_transactions_day(wh, payment_feed(spark, tables_dir), day)
     return wh.read(PAYMENTS)
 
 
 def import_rates_day(spark, tables_dir, day: dt.date = RATE_DAY) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "import-rates")
+    wh = warehouse_from(spark, tables_dir, "import-rates", writes=("fx_rates",))
     jobs.import_rates_day(wh, rate_feed(spark, tables_dir), day)
     return wh.read(FX_RATES)
 
 
 def import_day(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "import-day")
+    wh = warehouse_from(spark, tables_dir, "import-day", writes=("payments", "fx_rates"))
     reps = jobs.import_day(wh, payment_feed(spark, tables_dir), rate_feed(spark, tables_dir), day)
     return jobs.report_frame(spark, reps)
 
@@ -278,7 +280,7 @@ def import_day(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
 def strict_import_day(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
     """Strict import; when lines are rejected the job fails and writes nothing,
     and the returned table is the unchanged payments."""
-    wh = warehouse_from(spark, tables_dir, "strict-import")
+    wh = warehouse_from(spark, tables_dir, "strict-import", writes=("payments",))
     try:
         jobs.import_transactions_day(wh, payment_feed(spark, tables_dir), day, strict=True)
     except V.RejectedLinesError:
@@ -287,7 +289,7 @@ def strict_import_day(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
 
 
 def refresh_mart_day(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "refresh-mart")
+    wh = warehouse_from(spark, tables_dir, "refresh-mart", writes=("mart_metrics",))
     jobs.refresh_mart_day(wh, day)
     return wh.read(MART)
 
@@ -312,13 +314,13 @@ def rerun_day(spark, tables_dir, day: dt.date = DAY, stop_at: str = "payments:pa
 
 
 def backfill_import(spark, tables_dir, start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "backfill-import")
+    wh = warehouse_from(spark, tables_dir, "backfill-import", writes=("payments", "fx_rates"))
     jobs.backfill_import(wh, payment_feed(spark, tables_dir), rate_feed(spark, tables_dir), start, end)
     return wh.read(PAYMENTS)
 
 
 def backfill_mart(spark, tables_dir, start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "backfill-mart")
+    wh = warehouse_from(spark, tables_dir, "backfill-mart", writes=("mart_metrics",))
     jobs.backfill_mart(wh, start, end)
     return wh.read(MART)
 
@@ -351,19 +353,19 @@ def refresh_touched_days(spark, tables_dir, since: dt.datetime = SINCE) -> DataF
 
 
 def restate_rate_corrections(spark, tables_dir) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "restate-rates")
+    wh = warehouse_from(spark, tables_dir, "restate-rates", writes=("fx_rates", "mart_metrics"))
     jobs.restate_rate_corrections(wh, rate_feed(spark, tables_dir))
     return wh.read(MART)
 
 
 def merge_feed_into_payments(spark, tables_dir) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "merge-feed")
+    wh = warehouse_from(spark, tables_dir, "merge-feed", writes=("payments",))
     jobs.merge_whole_feed(wh, PAYMENTS, payment_feed(spark, tables_dir))
     return wh.read(PAYMENTS)
 
 
 def merge_rate_history(spark, tables_dir) -> DataFrame:
-    wh = warehouse_from(spark, tables_dir, "merge-rates")
+    wh = warehouse_from(spark, tables_dir, "merge-rates", writes=("fx_rates",))
     jobs.merge_whole_feed(wh, FX_RATES, rate_feed(spark, tables_dir))
     return wh.read(FX_RATES)
 

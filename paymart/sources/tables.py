@@ -126,10 +126,19 @@ def replace_day_partitions(
 class Warehouse:
     """Stored tables of one deployment, under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets_per_day: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets_per_day: int | None = None,
+        read_only: dict[str, DataFrame] | None = None,
+    ):
+        """``read_only`` maps table names to DataFrames read in place of a
+        stored table, for tables a job only reads (no copy is made)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets_per_day = buckets_per_day or 64
+        self.read_only = dict(read_only or {})
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -149,6 +158,8 @@ class Warehouse:
     def init_tables(self, reset: bool = False) -> None:
         """Create every missing table empty; with ``reset``, empty them all."""
         for spec in TABLES.values():
+            if spec.name in self.read_only:
+                continue
             if reset or not self.exists(spec.name):
                 self._write_empty(spec.name, spec.stored_schema)
 
@@ -166,9 +177,12 @@ class Warehouse:
 
     # ---------------------------------------------------------------- reads
     def read(self, spec: TableSpec, with_day: bool = False) -> DataFrame:
+        cols = list(spec.columns)
+        if spec.name in self.read_only:
+            df = self.read_only[spec.name].select(*cols)
+            return df.withColumn(spec.day_column, spec.day_of()) if with_day and spec.day_source else df
         path = self.path(spec.name)
         df = self.spark.read.schema(spec.stored_schema).option("basePath", path).parquet(path)
-        cols = list(spec.columns)
         if with_day and spec.day_column not in cols:
             cols.append(spec.day_column)
         return df.select(*cols)

@@ -2,8 +2,8 @@
 
 Delivered files are landed as line files (one Parquet file per delivered
 file: text fields plus lineage) in a landing folder.  A file stream reads
-them oldest first, one delivered file per micro-batch, so each file's effect
-becomes visible all at once.  Each micro-batch goes through ``foreachBatch``:
+them oldest first, a bounded number of files per micro-batch, so each file's
+effect becomes visible all at once.  Each micro-batch goes through ``foreachBatch``:
 
 * conform every line; quarantine the bad ones into a table partitioned by
   micro-batch id, replaced on a replay, so a line is never stored twice;
@@ -35,8 +35,13 @@ from paymart.sources.tables import Warehouse, partition_days, replace_day_partit
 STREAM_REJECT_COLUMNS = ["source_file", "line_no", "received_at", "business_day", "reasons", "raw_record"]
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Landed line files as a stream, oldest file first."""
+FILES_PER_BATCH = 16
+
+
+def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Landed line files as a stream, oldest file first, at most
+    ``files_per_batch`` files per micro-batch (bounded batches at any
+    backlog).  Files of one batch become visible together."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
