@@ -20,6 +20,9 @@ BUILDING_BLOCKS = (
     "conformed_payment_feed",
     "conformed_rate_feed",
     "daily_metrics_all_days",
+    "upserted_payments",
+    "upserted_rates",
+    "upserted_mart",
 )
 
 # Queries whose statement is an exact answer.  The two approximate queries
