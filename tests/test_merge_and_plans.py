@@ -87,3 +87,22 @@ def test_conformance_is_code_generated(spark, sf001):
     for line in tree.splitlines():
         if "Project (" in line:
             assert "* Project" in line, line
+
+
+def test_clustered_layout_keeps_every_row_in_its_day(spark, sf001):
+    import os
+
+    out = q.cluster_payments_by_day(spark, sf001)
+    base = sorted(tuple(r) for r in q.payments(spark, sf001).collect())
+    assert sorted(tuple(r)[:-1] for r in out.collect()) == base
+    wrong_day = out.filter(F.col("transaction_dt").cast("date") != F.col("transaction_date")).count()
+    assert wrong_day == 0
+    # Files of one day hold that day only, sorted by time.
+    files = out.inputFiles()
+    assert all("transaction_date=" in f for f in files)
+    one = [f for f in files if f.endswith(".parquet")][0]
+    path = one[len("file:"):] if one.startswith("file:") else one
+    day = os.path.basename(os.path.dirname(path)).split("=", 1)[1]
+    rows = spark.read.parquet(one).select("transaction_dt").collect()
+    times = [r[0] for r in rows]
+    assert times == sorted(times) and {t.date().isoformat() for t in times} == {day}
