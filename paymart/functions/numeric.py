@@ -16,3 +16,10 @@ def round_half_away(c: Column, to_type: str = "bigint") -> Column:
 def ratio_half_away(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator rounded half away from zero, in exact decimals."""
     return round_half_away(numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)"))
+
+
+def wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of the
+    session and Python time zones (a datetime literal would pass through
+    both)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -25,6 +25,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.numeric import wall_clock_literal
+
 from paymart.functions.numeric import ratio_half_away, round_half_away
 from paymart.schemas import BASE_CURRENCY, DONE_STATUS, MART_SCHEMA, RATE_TYPE
 
@@ -34,12 +36,12 @@ METRIC_COLUMNS = [f.name for f in MART_SCHEMA.fields]
 def _day_bounds(df: DataFrame, ts_col: str, start: dt.date | None, end: dt.date | None, day_col: str | None):
     conds = []
     if start is not None:
-        conds.append(F.col(ts_col) >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        conds.append(F.col(ts_col) >= wall_clock_literal(dt.datetime.combine(start, dt.time())))
         if day_col and day_col in df.columns:
             conds.append(F.col(day_col) >= F.lit(start))
     if end is not None:
         nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        conds.append(F.col(ts_col) < F.lit(nxt).cast("timestamp_ntz"))
+        conds.append(F.col(ts_col) < wall_clock_literal(nxt))
         if day_col and day_col in df.columns:
             conds.append(F.col(day_col) <= F.lit(end))
     return conds

@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.functions.numeric import wall_clock_literal
+
 from paymart.operators import audit, metrics, reports
 from paymart.operators import validate as V
 from paymart.operators.merge import classify_changes, classify_rate_changes
@@ -153,8 +155,8 @@ def metrics_source(p: DataFrame, day: dt.date) -> DataFrame:
     lo = dt.datetime.combine(day, dt.time())
     hi = lo + dt.timedelta(days=1)
     return p.filter(
-        (F.col("transaction_dt") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("transaction_dt") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("transaction_dt") >= wall_clock_literal(lo))
+        & (F.col("transaction_dt") < wall_clock_literal(hi))
     )
 
 
