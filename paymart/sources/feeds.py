@@ -142,3 +142,12 @@ def read_batch_csv(spark: SparkSession, root: str, files: Sequence[str]) -> Data
 def read_rates_csv(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
     """Rate history file(s) as text under the four-column layout."""
     return read_delimited(spark, root, files, RATE_FIELDS)
+
+
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Feeds read from differently laid-out sources as one feed, aligned by
+    column name (a column one source lacks is NULL there); repeats are kept."""
+    out = feeds[0]
+    for other in feeds[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out

@@ -156,12 +156,19 @@ class Warehouse:
             return False
 
     def init_tables(self, reset: bool = False) -> None:
-        """Create every missing table empty; with ``reset``, empty them all."""
+        """Create every missing table and its increment twin empty; with
+        ``reset``, empty them all (existing data is lost only when asked)."""
         for spec in TABLES.values():
             if spec.name in self.read_only:
                 continue
             if reset or not self.exists(spec.name):
                 self._write_empty(spec.name, spec.stored_schema)
+            if reset or not self.exists(f"{spec.name}_inc"):
+                self.create_table_like(spec, f"{spec.name}_inc")
+
+    def create_table_like(self, spec: TableSpec, name: str) -> None:
+        """An empty table with ``spec``'s columns under ``name`` (increment twins)."""
+        self._write_empty(name, spec.schema)
 
     def _write_empty(self, name: str, schema: StructType) -> None:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
