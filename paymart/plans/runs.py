@@ -29,11 +29,10 @@ class Run:
         self.wh = wh
         self.job = job
         self.stop_at = stop_at
-        rows = (
-            wh.run_log(job)
-            .select("attempt", "step", "state", "detail", "at")
-            .orderBy("at")
-            .collect()
+        # A job's log holds a handful of marks: collect, then order locally.
+        rows = sorted(
+            wh.run_log(job).select("attempt", "step", "state", "detail", "at").collect(),
+            key=lambda r: r["at"],
         )
         attempts: dict[str, list] = {}
         for r in rows:

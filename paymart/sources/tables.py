@@ -262,7 +262,7 @@ class Warehouse:
             df = self.spark.read.schema(RUN_LOG_SCHEMA).json(self._job_log(job))
         except Exception:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return df.filter(F.col("job") == job)
+        return df.filter(F.col("job") == F.lit(job))
 
     def mark(self, job: str, attempt: str, step: str, state: str, detail: dict | None = None) -> None:
         row = (job, attempt, step, state, json.dumps(detail or {}, default=str), dt.datetime.now())
