@@ -17,12 +17,17 @@ from paymart.schemas import TableSpec
 def upsert_rows(target: DataFrame, increment: DataFrame, spec: TableSpec) -> DataFrame:
     """New content of the target's rows after upserting ``increment``.
 
-    ``target`` should be limited to the days the increment touches.  One full
-    outer join on the merge key (a shuffle of both sides by the key, which is
-    near-unique, so no hot partition): matched stored rows take the new
-    values and keep their multiplicity, unmatched increment rows are added
-    once, unmatched stored rows pass unchanged.  The increment must have one
-    row per key (see :func:`paymart.operators.validate.dedupe_by_key`).
+    ``target`` should be limited to the days the increment touches; the
+    increment must have one row per key (see
+    :func:`paymart.operators.validate.dedupe_by_key`).
+
+    Two joins keep a key stored many times from landing in one task:
+
+    * stored rows left-join the increment on the merge key: matched rows take
+      the new values and keep their multiplicity.  The stored side is the
+      streamed side, which adaptive skew handling may split;
+    * increment rows whose key is not stored are added, found by an anti join
+      against the *distinct* stored keys (collapsed map-side first).
     """
     key = list(spec.merge_key)
     values = spec.value_columns
@@ -30,44 +35,50 @@ def upsert_rows(target: DataFrame, increment: DataFrame, spec: TableSpec) -> Dat
         *key, *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_has_new")
     )
     old = target.select(*key, *values)
-    joined = old.join(new, key, "full_outer")
-    return joined.select(
+    updated = old.join(new, key, "left").select(
         *key,
         *[
             F.when(F.col("_has_new"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
             for c in values
         ],
-    ).select(*spec.columns)
+    )
+    inserted = increment.join(target.select(*key).distinct(), key, "left_anti")
+    return updated.select(*spec.columns).unionByName(inserted.select(*spec.columns))
 
 
 def classify_changes(increment: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
     """Label each increment row ``insert``, ``update`` or ``unchanged``.
 
     ``changed_columns`` lists, sorted, the value columns where some stored row
-    with the key differs (exact comparison).  Per-column flags are aggregated
-    with ``max`` per key, so no list of stored rows is collected.
+    with the key differs (exact comparison).  The stored side is first
+    reduced to one row per key (smallest and largest value of each column,
+    combined map-side), so a key stored many times costs one row in the join:
+    a stored column differs from the new value unless its smallest and
+    largest values both equal it.
     """
     key = list(spec.merge_key)
     values = sorted(spec.value_columns)
-    old = target.select(
-        *key, *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(1).alias("_stored")
+    stored = target.groupBy(*key).agg(
+        *[F.min(c).alias(f"_lo_{c}") for c in values],
+        *[F.max(c).alias(f"_hi_{c}") for c in values],
+        F.lit(1).alias("_stored"),
     )
-    joined = increment.select(*key, *values).join(old, key, "left")
-    flags = [
-        F.max(
-            F.when(F.col("_stored").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_old_{c}")), 1).otherwise(0)
-        ).alias(f"_d_{c}")
+    joined = increment.select(*key, *values).join(stored, key, "left")
+    differs = {
+        c: F.col("_stored").isNotNull()
+        & ~(F.col(c).eqNullSafe(F.col(f"_lo_{c}")) & F.col(c).eqNullSafe(F.col(f"_hi_{c}")))
         for c in values
-    ]
-    per_key = joined.groupBy(*key).agg(F.max("_stored").alias("_stored"), *flags)
-    changed = F.array_compact(F.array(*[F.when(F.col(f"_d_{c}") == 1, F.lit(c)) for c in values]))
-    return per_key.select(
+    }
+    changed = F.array_except(
+        F.array(*[F.when(differs[c], F.lit(c)) for c in values]), F.array(F.lit(None).cast("string"))
+    )
+    return joined.select(
         *key,
         F.when(F.col("_stored").isNull(), F.lit("insert"))
         .when(F.size(changed) > 0, F.lit("update"))
         .otherwise(F.lit("unchanged"))
         .alias("change"),
-        changed.alias("changed_columns"),
+        F.sort_array(changed).alias("changed_columns"),
     )
 
 
