@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paymart.schemas import FEED_SCHEMA, PAYMENT_FIELDS, RATE_FEED_SCHEMA, RATE_FIELDS
@@ -45,18 +45,22 @@ def read_delimited(
     files: Sequence[str],
     fields: Sequence[str],
     landing_dir: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header as text, binding fields by header name.
 
     ``files`` are names relative to ``root``; ``source_file`` reports them as
     given.  Every record keeps its file and ``line_no`` (the header is line 1,
     then one per record, so a quoted line break does not shift numbering).
+    Every file's header must be a permutation of ``fields``; the data is then
+    re-bound per file by name.  A missing file fails the read.
 
-    Files are read whole by one task each (``multiLine``: records may span
-    lines, so a file is not split), which is what numbers the records: within
-    a task, records of a file are consecutive.  Every file's header must be a
-    permutation of ``fields``; the data is then re-bound per file by name.
-    A missing file fails the read.
+    Records are numbered per file split: within a split they are read in
+    order, so a record's number is the count of records in the file's earlier
+    splits plus its position in its split.  The per-split counts are one row
+    per split (a small table), summed with a window per file.  With
+    ``multiline`` (quoted fields may hold line breaks) a file is one split;
+    without it large files are split and read by many tasks.
 
     The parsed records are landed once as Parquet (``landing_dir``, by
     default a new folder under the shared folder), so the text is parsed a
@@ -70,7 +74,7 @@ def read_delimited(
     raw = (
         spark.read.schema(f"{positional}, _corrupt_record string")
         .option("header", "false")
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -79,17 +83,29 @@ def read_delimited(
         .select(
             "*",
             F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
     raw = materialize(raw, landing_dir, label="landed-csv")
-    # First record id and header of every file: one row per file.
-    starts = raw.groupBy("_path").agg(F.min(F.struct("_rid", *[f"_c{i}" for i in range(n)], "_corrupt_record")).alias("h"))
-    headers = starts.select(
+    cols = [f"_c{i}" for i in range(n)]
+    splits = raw.groupBy("_path", "_split").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct("_rid", *cols, "_corrupt_record")).alias("h"),
+    )
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
         "_path",
+        "_split",
         F.col("h._rid").alias("_first"),
-        F.array(*[F.col(f"h._c{i}") for i in range(n)]).alias("_header"),
-        F.col("h._corrupt_record").alias("_bad_header"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.array(*[F.col(f"h.{c}") for c in cols]).alias("_head"),
+        F.col("h._corrupt_record").alias("_bad_head"),
+        F.row_number().over(Window.partitionBy("_path").orderBy("_split")).alias("_k"),
+    )
+    splits = materialize(splits, label="csv-splits")
+    headers = splits.filter(F.col("_k") == 1).select(
+        "_path", F.col("_head").alias("_header"), F.col("_bad_head").alias("_bad_header")
     )
     expected = F.array_sort(F.array(*[F.lit(c) for c in fields]))
     bad = headers.filter(
@@ -103,16 +119,21 @@ def read_delimited(
             "header must name exactly the columns " + ",".join(fields) + "; got "
             + "; ".join(f"{r['_path']}: {r['_header']}" for r in wrong)
         )
-    values = F.array(*[F.col(f"_c{i}") for i in range(n)])
-    bound = raw.join(headers, "_path").select(
-        *[
-            F.element_at(values, F.array_position(F.col("_header"), c).cast("int")).alias(c)
-            for c in fields
-        ],
-        "_path",
-        (F.col("_rid") - F.col("_first") + 1).alias("line_no"),
-        F.col("_corrupt_record").alias("malformed_record"),
-    ).filter(F.col("line_no") > 1)
+    values = F.array(*[F.col(c) for c in cols])
+    bound = (
+        raw.join(splits.select("_path", "_split", "_first", "_before"), ["_path", "_split"])
+        .join(headers.select("_path", "_header"), "_path")
+        .select(
+            *[
+                F.element_at(values, F.array_position(F.col("_header"), c).cast("int")).alias(c)
+                for c in fields
+            ],
+            "_path",
+            (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
+            F.col("_corrupt_record").alias("malformed_record"),
+        )
+        .filter(F.col("line_no") > 1)
+    )
     file_name = F.regexp_replace(F.col("_path"), "^" + _regex_quote(_uri_prefix(root)), "")
     return bound.select(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in fields],

@@ -51,3 +51,16 @@ def test_missing_file_is_an_error(spark, scratch):
     _write(scratch, "here.csv", "a,b,c\n1,2,3\n")
     with pytest.raises(AnalysisException):
         read_delimited(spark, scratch, ["here.csv", "absent.csv"], FIELDS).collect()
+
+
+def test_split_files_are_numbered_across_splits(spark, scratch):
+    lines = "".join(f"{i},{i * 2},{i * 3}\n" for i in range(2, 20002))
+    _write(scratch, "big.csv", "c,a,b\n" + lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        df = read_delimited(spark, scratch, ["big.csv"], FIELDS, multiline=False)
+        rows = df.select("line_no", "a", "b", "c").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(r["c"] == str(r["line_no"]) and r["a"] == str(2 * r["line_no"]) for r in rows)
