@@ -3,12 +3,15 @@
 Each ``sql/<name>.sql`` file states one query's result in plain SQL (DuckDB
 dialect) over the tables registered as views under their own names, with the
 documented default parameters.  Shared building blocks (eligible payments,
-the conformed feeds, the daily metrics) are their own files and are spliced
-in where a statement names them in braces.
+the conformed feeds, the daily metrics, upserts) are their own files and are
+spliced in where a statement names them in braces; ``{block@a=b,c=d}``
+splices a block with its table or CTE names ``a`` and ``c`` renamed, so one
+block can run over the tables an earlier step produced.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from paymart.functions.nulls import NULL_TOKENS
@@ -23,6 +26,8 @@ BUILDING_BLOCKS = (
     "upserted_payments",
     "upserted_rates",
     "upserted_mart",
+    "mart_after_daily_run",
+    "mart_after_backfill",
 )
 
 # Queries whose statement is an exact answer.  The two approximate queries
@@ -30,12 +35,27 @@ BUILDING_BLOCKS = (
 APPROXIMATE = ("approx_active_accounts", "approx_range_active_accounts")
 
 
+REFERENCE = re.compile(r"\{(\w+)(?:@([\w=,]+))?\}")
+
+
+def _expand(text: str, blocks: dict[str, str]) -> str:
+    def splice(m: re.Match) -> str:
+        name, renames = m.group(1), m.group(2)
+        if name not in blocks:
+            return m.group(0)
+        body = _expand(blocks[name], blocks)
+        for pair in (renames or "").split(","):
+            if pair:
+                old, new = pair.split("=")
+                body = re.sub(rf"\b{old}\b", new, body)
+        return body
+
+    return REFERENCE.sub(splice, text)
+
+
 def _render(text: str, blocks: dict[str, str]) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
-    for _ in range(3):
-        for name, body in blocks.items():
-            text = text.replace("{" + name + "}", body)
-    return text.replace("{null_tokens}", tokens)
+    return _expand(text, blocks).replace("{null_tokens}", tokens)
 
 
 def statement(name: str) -> str:
