@@ -58,9 +58,14 @@ def _render(text: str, blocks: dict[str, str]) -> str:
     return _expand(text, blocks).replace("{null_tokens}", tokens)
 
 
-def statement(name: str) -> str:
+def render(text: str) -> str:
+    """Splice the building blocks into a statement's text."""
     blocks = {b: (SQL_DIR / f"{b}.sql").read_text() for b in BUILDING_BLOCKS}
-    return _render((SQL_DIR / f"{name}.sql").read_text(), blocks)
+    return _render(text, blocks)
+
+
+def statement(name: str) -> str:
+    return render((SQL_DIR / f"{name}.sql").read_text())
 
 
 def statements(include_approximate: bool = False) -> dict[str, str]:
