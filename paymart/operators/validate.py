@@ -61,9 +61,25 @@ def parse_feed_dates(feed: DataFrame) -> DataFrame:
     return parsed.select("source_file", "line_no", "transaction_dt", F.col("transaction_dt").cast("date").alias("business_day"))
 
 
+def raw_record_sql(fields: Sequence[str]) -> str:
+    """The line's fields as one comma-separated text, as delivered: a NULL
+    field is empty, a field holding a comma, quote or line break is quoted
+    with inner quotes doubled."""
+    parts = []
+    for c in fields:
+        f = quote(c)
+        special = " OR ".join(
+            [f"instr({f}, ',') > 0", f"instr({f}, '\"') > 0", f"instr({f}, chr(10)) > 0", f"instr({f}, chr(13)) > 0"]
+        )
+        parts.append(
+            f"CASE WHEN {f} IS NULL THEN '' "
+            f"WHEN {special} THEN concat('\"', replace({f}, '\"', '\"\"'), '\"') ELSE {f} END"
+        )
+    return f"concat_ws(',', {', '.join(parts)})"
+
+
 def raw_record(fields: Sequence[str]) -> Column:
-    """The line's fields as one CSV text, as delivered (NULL fields empty)."""
-    return F.to_csv(F.struct(*[F.col(c) for c in fields]))
+    return F.expr(raw_record_sql(fields))
 
 
 def _lineage(feed: DataFrame) -> list[str]:

@@ -1,7 +1,7 @@
 -- Every payment_feed line conformed to the staging types, with its reasons.
 -- Building block of the feed oracles; {null_tokens} is the token list.
 SELECT
-    source_file, line_no, received_at,
+    source_file, line_no, received_at, raw_record,
     CASE WHEN regexp_full_match(op, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN lower(op) END AS operation_id,
     CASE WHEN regexp_full_match(af, '-?[0-9]+(\.0+)?') THEN try_cast(regexp_extract(af, '^(-?[0-9]+)', 1) AS BIGINT) END AS account_number_from,
     CASE WHEN regexp_full_match(at_, '-?[0-9]+(\.0+)?') THEN try_cast(regexp_extract(at_, '^(-?[0-9]+)', 1) AS BIGINT) END AS account_number_to,
@@ -38,6 +38,7 @@ FROM (
         END AS ts
     FROM (
         SELECT source_file, line_no, received_at,
+            concat_ws(',', CASE WHEN operation_id IS NULL THEN '' WHEN instr(operation_id, ',') > 0 OR instr(operation_id, '"') > 0 OR instr(operation_id, chr(10)) > 0 OR instr(operation_id, chr(13)) > 0 THEN concat('"', replace(operation_id, '"', '""'), '"') ELSE operation_id END, CASE WHEN account_number_from IS NULL THEN '' WHEN instr(account_number_from, ',') > 0 OR instr(account_number_from, '"') > 0 OR instr(account_number_from, chr(10)) > 0 OR instr(account_number_from, chr(13)) > 0 THEN concat('"', replace(account_number_from, '"', '""'), '"') ELSE account_number_from END, CASE WHEN account_number_to IS NULL THEN '' WHEN instr(account_number_to, ',') > 0 OR instr(account_number_to, '"') > 0 OR instr(account_number_to, chr(10)) > 0 OR instr(account_number_to, chr(13)) > 0 THEN concat('"', replace(account_number_to, '"', '""'), '"') ELSE account_number_to END, CASE WHEN currency_code IS NULL THEN '' WHEN instr(currency_code, ',') > 0 OR instr(currency_code, '"') > 0 OR instr(currency_code, chr(10)) > 0 OR instr(currency_code, chr(13)) > 0 THEN concat('"', replace(currency_code, '"', '""'), '"') ELSE currency_code END, CASE WHEN country IS NULL THEN '' WHEN instr(country, ',') > 0 OR instr(country, '"') > 0 OR instr(country, chr(10)) > 0 OR instr(country, chr(13)) > 0 THEN concat('"', replace(country, '"', '""'), '"') ELSE country END, CASE WHEN status IS NULL THEN '' WHEN instr(status, ',') > 0 OR instr(status, '"') > 0 OR instr(status, chr(10)) > 0 OR instr(status, chr(13)) > 0 THEN concat('"', replace(status, '"', '""'), '"') ELSE status END, CASE WHEN transaction_type IS NULL THEN '' WHEN instr(transaction_type, ',') > 0 OR instr(transaction_type, '"') > 0 OR instr(transaction_type, chr(10)) > 0 OR instr(transaction_type, chr(13)) > 0 THEN concat('"', replace(transaction_type, '"', '""'), '"') ELSE transaction_type END, CASE WHEN amount IS NULL THEN '' WHEN instr(amount, ',') > 0 OR instr(amount, '"') > 0 OR instr(amount, chr(10)) > 0 OR instr(amount, chr(13)) > 0 THEN concat('"', replace(amount, '"', '""'), '"') ELSE amount END, CASE WHEN transaction_dt IS NULL THEN '' WHEN instr(transaction_dt, ',') > 0 OR instr(transaction_dt, '"') > 0 OR instr(transaction_dt, chr(10)) > 0 OR instr(transaction_dt, chr(13)) > 0 THEN concat('"', replace(transaction_dt, '"', '""'), '"') ELSE transaction_dt END) AS raw_record,
             CASE WHEN operation_id IN ({null_tokens}) THEN NULL ELSE operation_id END AS op,
             CASE WHEN account_number_from IN ({null_tokens}) THEN NULL ELSE account_number_from END AS af,
             CASE WHEN account_number_to IN ({null_tokens}) THEN NULL ELSE account_number_to END AS at_,

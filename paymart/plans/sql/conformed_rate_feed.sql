@@ -1,6 +1,6 @@
 -- Every rate_feed line conformed to the staging types, with its reasons.
 SELECT
-    source_file, line_no,
+    source_file, line_no, raw_record,
     CASE WHEN regexp_full_match(cc, '-?[0-9]+(\.0+)?') THEN try_cast(regexp_extract(cc, '^(-?[0-9]+)', 1) AS BIGINT) END AS currency_code,
     CASE WHEN regexp_full_match(cw, '-?[0-9]+(\.0+)?') THEN try_cast(regexp_extract(cw, '^(-?[0-9]+)', 1) AS BIGINT) END AS currency_code_with,
     CAST(ts AS DATE) AS date_update,
@@ -25,6 +25,7 @@ FROM (
         END AS ts
     FROM (
         SELECT source_file, line_no,
+            concat_ws(',', CASE WHEN currency_code IS NULL THEN '' WHEN instr(currency_code, ',') > 0 OR instr(currency_code, '"') > 0 OR instr(currency_code, chr(10)) > 0 OR instr(currency_code, chr(13)) > 0 THEN concat('"', replace(currency_code, '"', '""'), '"') ELSE currency_code END, CASE WHEN currency_code_with IS NULL THEN '' WHEN instr(currency_code_with, ',') > 0 OR instr(currency_code_with, '"') > 0 OR instr(currency_code_with, chr(10)) > 0 OR instr(currency_code_with, chr(13)) > 0 THEN concat('"', replace(currency_code_with, '"', '""'), '"') ELSE currency_code_with END, CASE WHEN date_update IS NULL THEN '' WHEN instr(date_update, ',') > 0 OR instr(date_update, '"') > 0 OR instr(date_update, chr(10)) > 0 OR instr(date_update, chr(13)) > 0 THEN concat('"', replace(date_update, '"', '""'), '"') ELSE date_update END, CASE WHEN currency_with_div IS NULL THEN '' WHEN instr(currency_with_div, ',') > 0 OR instr(currency_with_div, '"') > 0 OR instr(currency_with_div, chr(10)) > 0 OR instr(currency_with_div, chr(13)) > 0 THEN concat('"', replace(currency_with_div, '"', '""'), '"') ELSE currency_with_div END) AS raw_record,
             CASE WHEN currency_code IN ({null_tokens}) THEN NULL ELSE currency_code END AS cc,
             CASE WHEN currency_code_with IN ({null_tokens}) THEN NULL ELSE currency_code_with END AS cw,
             CASE WHEN date_update IN ({null_tokens}) THEN NULL ELSE date_update END AS du,
