@@ -19,10 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: configure a shared folder (HDFS, S3A, ...) "
-            "for checkpoints and staged writes"
+            "for checkpoints and staged writes, or call sparkContext.setCheckpointDir"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
