@@ -64,18 +64,15 @@ def parse_feed_dates(feed: DataFrame) -> DataFrame:
 def raw_record_sql(fields: Sequence[str]) -> str:
     """The line's fields as one comma-separated text, as delivered: a NULL
     field is empty, a field holding a comma, quote or line break is quoted
-    with inner quotes doubled."""
-    parts = []
-    for c in fields:
-        f = quote(c)
-        special = " OR ".join(
-            [f"instr({f}, ',') > 0", f"instr({f}, '\"') > 0", f"instr({f}, chr(10)) > 0", f"instr({f}, chr(13)) > 0"]
-        )
-        parts.append(
-            f"CASE WHEN {f} IS NULL THEN '' "
-            f"WHEN {special} THEN concat('\"', replace({f}, '\"', '\"\"'), '\"') ELSE {f} END"
-        )
-    return f"concat_ws(',', {', '.join(parts)})"
+    with inner quotes doubled.  One small expression over the array of
+    fields, so it adds little to the generated code of the projection."""
+    cells = ", ".join(quote(c) for c in fields)
+    special = "instr(x, ',') > 0 OR instr(x, '\"') > 0 OR instr(x, chr(10)) > 0 OR instr(x, chr(13)) > 0"
+    cell = (
+        f"CASE WHEN x IS NULL THEN '' WHEN {special} "
+        f"THEN concat('\"', replace(x, '\"', '\"\"'), '\"') ELSE x END"
+    )
+    return f"array_join(transform(array({cells}), x -> {cell}), ',')"
 
 
 def raw_record(fields: Sequence[str]) -> Column:
@@ -93,29 +90,40 @@ def _staged_conform(
     kinds: dict[str, str],
     day: str,
 ) -> DataFrame:
-    """Three projections: text with null tokens removed, typed values, then
-    reasons derived from both.  Each value is computed once (the optimizer
-    keeps projections apart when merging them would repeat costly
-    expressions), and every expression is code-generated."""
+    """Projections in stages: text with null tokens removed, typed values,
+    reasons derived from both, and the delivered text of rejected lines.
+    Each value is computed once (the optimizer keeps projections apart when
+    merging them would repeat costly expressions), every expression is
+    code-generated, and the raw text is rendered only for lines with reasons.
+    """
     lineage = _lineage(feed)
+    raw = [f"_r_{c}" for c in fields]
     text = feed.select(
         *lineage,
+        *[F.col(c).alias(f"_r_{c}") for c in fields],
         *[null_if_token(c).alias(f"_t_{c}") for c in fields],
-        raw_record(fields).alias("raw_record"),
     )
     values = text.select(
         *lineage,
-        "raw_record",
+        *raw,
         *[f"_t_{c}" for c in fields],
         *[F.expr(typed[c]).alias(c) for c in fields],
     )
     reasons = _reasons([_reason_sql(c, f"_t_{c}", c, kinds[c]) for c in fields])
-    return values.select(
+    checked = values.select(
         *lineage,
+        *raw,
         *fields,
         F.col(day).cast("date").alias("business_day"),
         reasons.alias("reasons"),
-        "raw_record",
+    )
+    rendered = F.expr(raw_record_sql(raw))
+    return checked.select(
+        *lineage,
+        *fields,
+        "business_day",
+        "reasons",
+        F.when(F.size("reasons") > 0, rendered).alias("raw_record"),
     )
 
 
@@ -123,8 +131,9 @@ def conform_payment_feed(feed: DataFrame) -> DataFrame:
     """Typed transaction values, business day and reasons for every feed line.
 
     Lineage columns (``source_file``, ``line_no`` and ``received_at`` when
-    present) are kept; ``raw_record`` is the delivered text.  Columns a caller
-    does not select are pruned by the optimizer.
+    present) are kept; ``raw_record`` is the delivered text of a line with
+    reasons (NULL for valid lines).  Columns a caller does not select are
+    pruned by the optimizer.
     """
     typed = {"operation_id": uuid_sql("_t_operation_id"), "transaction_dt": wall_clock_sql("_t_transaction_dt")}
     typed.update({c: integer_sql(f"_t_{c}") for c in INTEGER_FIELDS})
