@@ -136,14 +136,18 @@ def rate_loader(wh: Warehouse) -> FeedBatchLoader:
     return FeedBatchLoader(wh, FX_RATES, "fx_rates", ["line_no"])
 
 
-def start_payment_stream(spark, wh, landing_dir, checkpoint_dir, upsert=True, after_upsert=None) -> StreamingQuery:
+def start_payment_stream(
+    spark, wh, landing_dir, checkpoint_dir, upsert=True, after_upsert=None, available_now=True
+) -> StreamingQuery:
+    """Load landed transaction files; ``available_now`` processes what has
+    landed and stops, otherwise the query keeps polling for new files."""
     return start_feed_stream(
-        spark, payment_loader(wh, upsert, after_upsert), landing_dir, checkpoint_dir, FEED_SCHEMA
+        spark, payment_loader(wh, upsert, after_upsert), landing_dir, checkpoint_dir, FEED_SCHEMA, available_now
     )
 
 
-def start_rate_stream(spark, wh, landing_dir, checkpoint_dir) -> StreamingQuery:
-    return start_feed_stream(spark, rate_loader(wh), landing_dir, checkpoint_dir, RATE_FEED_SCHEMA)
+def start_rate_stream(spark, wh, landing_dir, checkpoint_dir, available_now=True) -> StreamingQuery:
+    return start_feed_stream(spark, rate_loader(wh), landing_dir, checkpoint_dir, RATE_FEED_SCHEMA, available_now)
 
 
 def read_stream_rejects(wh: Warehouse, name: str = "payments") -> DataFrame:
