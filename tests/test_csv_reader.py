@@ -64,3 +64,24 @@ def test_split_files_are_numbered_across_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r["c"] == str(r["line_no"]) and r["a"] == str(2 * r["line_no"]) for r in rows)
+
+
+def test_union_feeds_aligns_by_name(spark):
+    from paymart.sources.feeds import union_feeds
+
+    one = spark.createDataFrame([("1", "2", "3")], "a string, b string, c string")
+    two = spark.createDataFrame([("6", "4")], "c string, a string")
+    rows = sorted(tuple(r) for r in union_feeds(one, two, one).collect())
+    assert rows == [("1", "2", "3"), ("1", "2", "3"), ("4", None, "6")]
+
+
+def test_init_tables_creates_empty_tables_and_twins(spark, scratch):
+    from paymart.schemas import MART, PAYMENTS
+    from paymart.sources.tables import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/fresh")
+    wh.init_tables()
+    assert wh.read(PAYMENTS).count() == 0
+    assert wh.read_increment(MART).columns == MART.columns
+    wh.init_tables()  # creating again keeps what exists
+    assert wh.exists("payments_inc") and wh.exists("fx_rates_inc")
