@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from paymart.llm.rows import lower_ascii, small_or_shuffled, text_key, text_or_empty
 from paymart.session import materialize, new_run_dir
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space reserved ahead: there may be hundreds of small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -36,8 +39,9 @@ def _register(arrivals: DataFrame, run_dir: str) -> DataFrame:
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run_dir}/register/batch={batch_id}")
 
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         stream = (
             seen.writeStream.outputMode("update")
@@ -48,7 +52,8 @@ def _register(arrivals: DataFrame, run_dir: str) -> DataFrame:
         )
         stream.awaitTermination()
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # Both values only grow from batch to batch, so the last state is the largest.
     updates = spark.read.schema(seen.schema).parquet(f"{run_dir}/register")
     return updates.groupBy("digest").agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
