@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 
 from paymart.functions.nulls import quote
 
-UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+# No character follows, not even the line break that "$" would allow.
+END = "(?![^x]|x)"
+
+UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}" + END
 
 # An optional minus sign and digits, optionally followed by '.' and zeros.
-INTEGER_PATTERN = "^(-?[0-9]+)([.]0+)?$"
+INTEGER_PATTERN = "^(-?[0-9]+)([.]0+)?" + END
 
 # An optional minus sign, digits, optionally '.' and digits.
-DECIMAL_PATTERN = "^-?[0-9]+([.][0-9]+)?$"
+DECIMAL_PATTERN = "^-?[0-9]+([.][0-9]+)?" + END
 
 # YYYY-MM-DD, optionally a space or 'T' and HH:MM:SS, optionally '.' and 1 to
 # 9 fraction digits, optionally an offset 'Z', '+HH:MM' or '-HH:MM'.
 TIMESTAMP_PATTERN = (
     "^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    "(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:[.]([0-9]{1,9}))?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    "(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:[.]([0-9]{1,9}))?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?" + END
 )
 
 

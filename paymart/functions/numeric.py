@@ -14,8 +14,8 @@ def round_half_away(c: Column, to_type: str = "bigint") -> Column:
 
 
 def ratio_half_away(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half away from zero, in exact decimals."""
-    return round_half_away(numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)"))
+    """The quotient of two counts rounded half up, in whole numbers only."""
+    return F.call_function("div", numerator * 2 + denominator, denominator * 2).cast("bigint")
 
 
 def wall_clock_literal(value) -> Column:

@@ -97,27 +97,35 @@ def _staged_conform(
     code-generated, and the raw text is rendered only for lines with reasons.
     """
     lineage = _lineage(feed)
+    malformed = [c for c in ("malformed_record",) if c in feed.columns]
     raw = [f"_r_{c}" for c in fields]
     text = feed.select(
         *lineage,
+        *malformed,
         *[F.col(c).alias(f"_r_{c}") for c in fields],
         *[null_if_token(c).alias(f"_t_{c}") for c in fields],
     )
     values = text.select(
         *lineage,
+        *malformed,
         *raw,
         *[f"_t_{c}" for c in fields],
         *[F.expr(typed[c]).alias(c) for c in fields],
     )
     reasons = _reasons([_reason_sql(c, f"_t_{c}", c, kinds[c]) for c in fields])
+    rendered = F.expr(raw_record_sql(raw))
+    if malformed:
+        surplus = F.col(malformed[0]).isNotNull() & (F.size(reasons) == 0)
+        reasons = F.when(surplus, F.array(F.lit("line:field_count"))).otherwise(reasons)
+        rendered = F.coalesce(malformed[0], rendered)
     checked = values.select(
         *lineage,
+        *malformed,
         *raw,
         *fields,
         F.col(day).cast("date").alias("business_day"),
         reasons.alias("reasons"),
     )
-    rendered = F.expr(raw_record_sql(raw))
     return checked.select(
         *lineage,
         *fields,
@@ -163,28 +171,23 @@ def conform_rate_feed(feed: DataFrame) -> DataFrame:
     return _staged_conform(feed, RATE_FIELDS, typed, kinds, "date_update")
 
 
-def _days_literal(days: Sequence[dt.date]) -> Column:
-    return F.array(*[F.lit(d) for d in days])
-
-
-def in_scope(conformed: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def in_scope(conformed: DataFrame, days: Sequence[dt.date], undated_once: bool = False) -> DataFrame:
     """Lines loaded by the given load days: lines of those business days, plus
     lines with no readable day, which are in scope on every load day (one row
-    per line and load day).  Adds ``load_day``."""
-    days = list(days)
-    dated = conformed.filter(F.col("business_day").isin(days)).withColumn(
-        "load_day", F.col("business_day")
-    )
-    undated = conformed.filter(F.col("business_day").isNull()).withColumn(
-        "load_day", F.explode(_days_literal(days))
+    per line and load day), or on the first only with ``undated_once``.  Adds
+    ``load_day``."""
+    days = sorted(days)
+    undated = F.array(*[F.lit(d) for d in (days[:1] if undated_once else days)])
+    load_days = F.when(F.col("business_day").isNull(), undated).when(
+        F.col("business_day").isin(days), F.array("business_day")
     )
-    return dated.unionByName(undated)
+    return conformed.select("*", F.explode(load_days).alias("load_day"))
 
 
-def rejects(conformed: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def rejects(conformed: DataFrame, days: Sequence[dt.date], undated_once: bool = False) -> DataFrame:
     """Quarantine rows for the given load days: one per line in scope with reasons."""
     return (
-        in_scope(conformed, days)
+        in_scope(conformed, days, undated_once)
         .filter(F.size("reasons") > 0)
         .select("load_day", "source_file", "line_no", "raw_record", "reasons")
     )

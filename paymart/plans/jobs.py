@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,7 @@ def load_feed(
     strict: bool = False,
     per_day_conflicts: bool = False,
     report: bool = False,
+    undated_once: bool = False,
 ) -> LoadReport:
     """Validate, quarantine and upsert the given load days of one feed.
 
@@ -72,13 +73,13 @@ def load_feed(
     if not days:
         return out
     day_col = spec.day_of()
-    if run.state(spec.name) == "staged":
-        # Resumed after the new days were staged: only publishing is left.
-        upsert_step(run, spec, None, [])
-        return out
     conformed = _conformer(spec)(feed)
     scoped = conformed.filter(F.col("business_day").isin(days) | F.col("business_day").isNull())
     scoped = materialize(scoped, run.stage_path(f"{spec.name}_lines"))
+    if strict:
+        n = V.rejects(scoped, days).count()
+        if n:
+            raise V.RejectedLinesError(f"{spec.name}: {n} line(s) cannot be loaded")
     checked = materialize(
         V.dedupe_by_key(V.valid_rows(scoped, spec, days), spec), run.stage_path(f"{spec.name}_checked")
     )
@@ -87,12 +88,10 @@ def load_feed(
         raise V.ConflictingRowsError(f"{spec.name}: conflicting rows for one key on {failed}")
     good = [d for d in days if d not in set(failed)]
     out.failed_days = tuple(failed)
+    if failed:
+        run.mark(f"{spec.name}:conflicts", "failed", {"days": [d.isoformat() for d in failed]})
     increment = V.increment_of(checked, spec).filter(day_col.isin(good) if good else F.lit(False))
-    rejects = V.rejects(scoped, good) if good else None
-    if strict and rejects is not None:
-        n = rejects.count()
-        if n:
-            raise V.RejectedLinesError(f"{spec.name}: {n} line(s) cannot be loaded")
+    rejects = V.rejects(scoped, good, undated_once) if good else None
     if report:
         in_scope = V.in_scope(scoped, good) if good else None
         if in_scope is not None:
@@ -121,13 +120,31 @@ def load_feed(
     return out
 
 
+def load_both(run: Run, feed: DataFrame, rate_feed: DataFrame, days: Sequence[dt.date], **options) -> list[LoadReport]:
+    """Load both feeds; one that a rule refuses does not keep the other from loading."""
+    reports, refused = [], []
+    for spec, lines in ((PAYMENTS, feed), (FX_RATES, rate_feed)):
+        try:
+            reports.append(load_feed(run, spec, lines, days, **options))
+        except (V.ConflictingRowsError, V.RejectedLinesError) as error:
+            refused.append(error)
+    if refused:
+        raise refused[0]
+    return reports
+
+
+def failed_days(wh: Warehouse, job: str) -> DataFrame:
+    """Days that runs of a job left out because of conflicting rows: attempt, table_name, day."""
+    days = F.from_json(F.get_json_object("detail", "$.days"), "array<date>")
+    return wh.run_log(job).filter("state = 'failed'").select(
+        "attempt", F.substring_index("step", ":", 1).alias("table_name"), F.explode(days).alias("day")
+    )
+
+
 def refresh_mart(run: Run, days: Sequence[dt.date]) -> None:
     """Recompute the given days' metrics and upsert them (nothing deleted)."""
     wh = run.wh
     days = sorted(set(days))
-    if run.state(MART.name) == "staged":
-        upsert_step(run, MART, None, [])
-        return
     eligible = eligible_payments(wh.read(PAYMENTS, with_day=True), days[0], days[-1]).filter(
         F.col("date_update").isin(days)
     )
@@ -158,10 +175,7 @@ def import_rates_day(wh: Warehouse, rate_feed: DataFrame, day: dt.date, *, stop_
 def import_day(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, day: dt.date) -> list[LoadReport]:
     """The daily import: both feeds for one day, with a report of each load."""
     run = Run(wh, f"import_day:{day}")
-    reports = [
-        load_feed(run, PAYMENTS, feed, [day], report=True),
-        load_feed(run, FX_RATES, rate_feed, [day], report=True),
-    ]
+    reports = load_both(run, feed, rate_feed, [day], report=True)
     run.finish()
     return reports
 
@@ -175,10 +189,7 @@ def refresh_mart_day(wh: Warehouse, day: dt.date, *, stop_at=None) -> None:
 def daily_run(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, day: dt.date, *, stop_at=None) -> list[LoadReport]:
     """One scheduled day: import both feeds, then refresh the day's mart rows."""
     run = Run(wh, f"daily_run:{day}", stop_at)
-    reports = [
-        load_feed(run, PAYMENTS, feed, [day]),
-        load_feed(run, FX_RATES, rate_feed, [day]),
-    ]
+    reports = load_both(run, feed, rate_feed, [day])
     refresh_mart(run, [day])
     run.finish()
     return reports
@@ -189,10 +200,7 @@ def backfill_import(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, start:
     rows fails alone and is reported."""
     run = Run(wh, f"backfill_import:{start}:{end}", stop_at)
     days = day_range(start, end)
-    reports = [
-        load_feed(run, PAYMENTS, feed, days, per_day_conflicts=True),
-        load_feed(run, FX_RATES, rate_feed, days, per_day_conflicts=True),
-    ]
+    reports = load_both(run, feed, rate_feed, days, per_day_conflicts=True)
     run.finish()
     return reports
 
@@ -208,26 +216,27 @@ def backfill(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, start: dt.dat
     every day's mart rows.  Restartable: run it again after a stop."""
     run = Run(wh, f"backfill:{start}:{end}", stop_at)
     days = day_range(start, end)
-    reports = [
-        load_feed(run, PAYMENTS, feed, days, per_day_conflicts=True),
-        load_feed(run, FX_RATES, rate_feed, days, per_day_conflicts=True),
-    ]
+    reports = load_both(run, feed, rate_feed, days, per_day_conflicts=True)
     refresh_mart(run, days)
     run.finish()
     return reports
 
 
-def refresh_days(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame | None, days: Sequence[dt.date], job: str) -> None:
-    """Import and refresh exactly ``days`` (in one pass per step)."""
-    run = Run(wh, job)
-    days = sorted(set(days))
+def refresh_days(
+    wh: Warehouse, feed: DataFrame | None, rate_feed: DataFrame | None, days: Sequence[dt.date], job: str, stop_at=None
+) -> list[dt.date]:
+    """Import and refresh exactly ``days`` (in one pass per step), with those
+    that an unfinished run of the job had planned.  Returns the days done; one
+    with conflicting rows is left out and can be read with :func:`failed_days`."""
+    run = Run(wh, job, stop_at)
+    days, failed = run.plan_days(days), set()
     if days:
-        if feed is not None:
-            load_feed(run, PAYMENTS, feed, days, per_day_conflicts=True)
-        if rate_feed is not None:
-            load_feed(run, FX_RATES, rate_feed, days, per_day_conflicts=True)
+        for spec, lines in ((PAYMENTS, feed), (FX_RATES, rate_feed)):
+            if lines is not None:
+                failed.update(load_feed(run, spec, lines, days, per_day_conflicts=True).failed_days)
         refresh_mart(run, days)
     run.finish()
+    return [d for d in days if d not in failed]
 
 
 def touched_days(feed: DataFrame, since: dt.datetime) -> list[dt.date]:
@@ -239,8 +248,7 @@ def touched_days(feed: DataFrame, since: dt.datetime) -> list[dt.date]:
 
 def refresh_touched_days(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, since: dt.datetime) -> list[dt.date]:
     days = touched_days(feed, since)
-    refresh_days(wh, feed, rate_feed, days, f"refresh_touched:{since.isoformat()}")
-    return days
+    return refresh_days(wh, feed, rate_feed, days, f"refresh_touched:{since.isoformat()}")
 
 
 def corrected_rate_days(wh: Warehouse, rate_feed: DataFrame, base: int = BASE_CURRENCY) -> list[dt.date]:
@@ -251,19 +259,18 @@ def corrected_rate_days(wh: Warehouse, rate_feed: DataFrame, base: int = BASE_CU
     return distinct_days(diff.filter(F.col("change").isin("insert", "update")).select(F.col("date_update").alias("day")))
 
 
-def restate_rate_corrections(wh: Warehouse, rate_feed: DataFrame) -> list[dt.date]:
-    days = corrected_rate_days(wh, rate_feed)
-    refresh_days(wh, None, rate_feed, days, "restate_rates")
-    return days
+def restate_rate_corrections(wh: Warehouse, rate_feed: DataFrame, *, stop_at=None) -> list[dt.date]:
+    wh.recover()
+    return refresh_days(wh, None, rate_feed, corrected_rate_days(wh, rate_feed), "restate_rates", stop_at)
 
 
 def merge_whole_feed(wh: Warehouse, spec: TableSpec, feed: DataFrame) -> None:
     """Upsert every valid line of a whole feed, all business days at once; any
     conflicting key fails the job before writing."""
     conformed = _conformer(spec)(feed)
-    days = distinct_days(conformed.filter(F.size("reasons") == 0).select(F.col("business_day").alias("day")))
+    days = distinct_days(conformed, "business_day")  # also those with rejected lines only
     run = Run(wh, f"merge_all:{spec.name}")
-    load_feed(run, spec, feed, days)
+    load_feed(run, spec, feed, days, undated_once=True)
     run.finish()
 
 
@@ -281,7 +288,6 @@ def report_frame(spark, reports: Sequence[LoadReport]) -> DataFrame:
 
 __all__ = [
     "LoadReport",
-    "asdict",
     "backfill",
     "backfill_import",
     "backfill_mart",

@@ -62,15 +62,12 @@ def rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_from(spark: SparkSession, tables_dir: str, label: str, writes=("payments", "fx_rates", "mart_metrics")) -> Warehouse:
-    """A fresh warehouse holding copies of the tables a job writes; the
-    tables it only reads are read in place."""
+    """A fresh warehouse over the given tables: they are read in place, and
+    only the days that a job changes are written."""
     readers = {"payments": payments, "fx_rates": fx_rates, "mart_metrics": mart}
-    specs = {"payments": PAYMENTS, "fx_rates": FX_RATES, "mart_metrics": MART}
     read_only = {n: f(spark, tables_dir) for n, f in readers.items() if n not in writes}
-    wh = Warehouse(spark, new_run_dir(spark, label), read_only=read_only)
-    for name in writes:
-        wh.load(specs[name], readers[name](spark, tables_dir))
-    return wh
+    base = {n: readers[n](spark, tables_dir) for n in writes}
+    return Warehouse(spark, new_run_dir(spark, label), read_only=read_only, base=base)
 
 
 # ------------------------------------------------------------------ feed lines

@@ -1,15 +1,11 @@
-"""Restartable runs.
-
-A job records its progress in the warehouse's run log: for every table it
-replaces, ``staged`` once the new content of the touched days is completely
-written to the staging folder, and ``finished`` when the job is done.
-Running a job again with the same name resumes its last unfinished attempt:
-staged steps are published again from the staged copy (publishing is
-idempotent, and a table that may be half replaced is never read to recompute
-them), the remaining steps are computed.  Every write before a table's
-staged mark (increments, rejects of a load day) replaces its target, so
-redoing it is harmless.  After a finished attempt the same name starts a new
-attempt from scratch.
+"""Runs of jobs: their log, and the replacement of table days.
+
+A run that stopped, for whatever reason, is followed by a complete new one on
+the feeds given then.  That is safe because every write replaces its target
+and because a new run first completes a replacement that was cut short (see
+:meth:`paymart.sources.tables.Warehouse.recover`).  The log tells which days
+each step staged and published, and which days failed.  Plans that can only
+be made before the first write are kept in it until a run finishes.
 """
 
 from __future__ import annotations
@@ -38,30 +34,25 @@ class Run:
         for r in rows:
             attempts.setdefault(r["attempt"], []).append(r)
         last = rows[-1]["attempt"] if rows else None
-        if last is not None and not any(r["step"] == "job" and r["state"] == "finished" for r in attempts[last]):
-            self.attempt = last
-            self.states = {}
-            for r in attempts[last]:
-                self.states[r["step"]] = (r["state"], json.loads(r["detail"] or "{}"))
-            self.resumed = True
-        else:
-            self.attempt = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            self.states = {}
-            self.resumed = False
+        finished = any(r["step"] == "job" for r in attempts.get(last, []))
+        #: Details that the last run left, if it did not finish.
+        self.left = {} if finished else {r["step"]: json.loads(r["detail"] or "{}") for r in attempts.get(last, [])}
+        self.attempt = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.details: dict[str, dict] = {}
         slug = "".join(ch if ch.isalnum() else "_" for ch in job)
         self.stage_root = f"{shared_dir(wh.spark)}/paymart-staging/{slug}/{self.attempt}"
+        wh.recover()
 
-    def state(self, step: str) -> str | None:
-        s = self.states.get(step)
-        return s[0] if s else None
-
-    def detail(self, step: str) -> dict:
-        s = self.states.get(step)
-        return s[1] if s else {}
+    def plan_days(self, days) -> list[dt.date]:
+        """Record the days a job is about to change, with those an unfinished run left over."""
+        left = [dt.date.fromisoformat(d) for d in self.left.get("plan", {}).get("days", [])]
+        days = sorted({*days, *left})
+        self.mark("plan", "made", {"days": [d.isoformat() for d in days]})
+        return days
 
     def mark(self, step: str, state: str, detail: dict | None = None) -> None:
         self.wh.mark(self.job, self.attempt, step, state, detail)
-        self.states[step] = (state, detail or {})
+        self.details[step] = detail or {}
 
     def stage_path(self, step: str) -> str:
         return f"{self.stage_root}/{step}"
@@ -78,22 +69,17 @@ def upsert_step(run: Run, spec, increment, touched_days) -> None:
     """Stage the new content of the touched days, then publish it."""
     from paymart.operators.merge import upsert_rows
 
-    wh = run.wh
-    step = spec.name
+    if not touched_days:
+        return
+    wh, step = run.wh, spec.name
     stage_path = run.stage_path(step)
-    state = run.state(step)
-    if state != "staged":
-        if not touched_days:
-            return
-        new = upsert_rows(wh.read_days(spec, touched_days), increment, spec)
-        wh.stage(spec, new, stage_path)
-        run.mark(step, "staged", {"days": [d.isoformat() for d in touched_days]})
+    days = {"days": [d.isoformat() for d in touched_days]}
+    wh.stage(spec, upsert_rows(wh.read_days(spec, touched_days), increment, spec), stage_path)
+    run.mark(step, "staged", days)
     run.checkpoint_stop(f"{step}:staged")
-    days = [dt.date.fromisoformat(d) for d in run.detail(step).get("days", [])]
-    if run.stop_at == f"{step}:partial" and len(days) > 1:
-        wh.publish(spec, stage_path, days[: len(days) // 2])
-        raise StopRequested(f"stopped while publishing {step}")
-    wh.publish(spec, stage_path)
+    half = touched_days[: len(touched_days) // 2] if run.stop_at == f"{step}:partial" else None
+    wh.publish(spec, stage_path, stop_after=half)
+    run.mark(step, "published", days)
 
 
 def distinct_days(df, column: str = "day") -> list[dt.date]:

@@ -113,7 +113,7 @@ def read_delimited(
         | ~F.coalesce(F.array_sort(F.array_compact("_header")) == expected, F.lit(False))
         | (F.size(F.array_compact("_header")) != n)
     )
-    wrong = bad.select("_path", "_header").take(5)
+    wrong = bad.select("_path", "_header").collect()  # at most one row per file asked for
     if wrong:
         raise HeaderMismatchError(
             "header must name exactly the columns " + ",".join(fields) + "; got "
@@ -134,7 +134,8 @@ def read_delimited(
         )
         .filter(F.col("line_no") > 1)
     )
-    file_name = F.regexp_replace(F.col("_path"), "^" + _regex_quote(_uri_prefix(root)), "")
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))  # "+" stands for itself in a path
+    file_name = F.regexp_replace(decoded, "^" + _regex_quote(_uri_prefix(root)), "")
     return bound.select(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in fields],
         file_name.alias("source_file"),

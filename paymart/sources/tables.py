@@ -10,9 +10,10 @@ Replacing days
     New content of the touched days is first written to a staging folder
     (a materialised copy, which also cuts the lineage back to the table being
     replaced) and only then published into the table by Spark's dynamic
-    partition overwrite.  The run log records both steps, so a job stopped
-    between or during them republishes the staged copy on restart instead of
-    recomputing from a half-replaced table.
+    partition overwrite.  While that lasts, the table's publishing record
+    names the staged copy; every run first completes a replacement that was
+    cut short, so no job reads a half-replaced table.  Nothing else is carried
+    over from a stopped run: it is simply run again on the feeds given then.
 
 Side tables
     ``<table>_inc`` holds the last increment (replaced on every run, also when
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from paymart.schemas import REJECTS_SCHEMA, TABLES, TableSpec
+from paymart.session import read_if_there
 
 RUN_LOG_SCHEMA = StructType(
     [
@@ -72,10 +74,8 @@ def clustered(df: DataFrame, spec: TableSpec, buckets_per_day: int) -> DataFrame
 
 def partition_days(spark: SparkSession, path: str, day_column: str) -> set[dt.date]:
     """Days that have a partition folder under ``path`` (from the file listing)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return set()
+    found = read_if_there(lambda: spark.read.schema("_ string").parquet(path))
+    files = found.inputFiles() if found else []
     prefix = f"{day_column}="
     return {
         dt.date.fromisoformat(part[len(prefix):])
@@ -132,13 +132,17 @@ class Warehouse:
         root: str,
         buckets_per_day: int | None = None,
         read_only: dict[str, DataFrame] | None = None,
+        base: dict[str, DataFrame] | None = None,
     ):
         """``read_only`` maps table names to DataFrames read in place of a
-        stored table, for tables a job only reads (no copy is made)."""
+        stored table, for tables a job only reads (no copy is made).
+        ``base`` maps table names to DataFrames that hold the days not stored
+        here yet; a job that changes some days writes only those."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets_per_day = buckets_per_day or 64
         self.read_only = dict(read_only or {})
+        self.base = dict(base or {})
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -149,11 +153,8 @@ class Warehouse:
 
     # ------------------------------------------------------------ lifecycle
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        """Whether the table's folder exists; any other read error is raised."""
+        return read_if_there(lambda: self.spark.read.schema("_ string").parquet(self.path(name))) is not None
 
     def init_tables(self, reset: bool = False) -> None:
         """Create every missing table and its increment twin empty; with
@@ -178,6 +179,7 @@ class Warehouse:
         (
             clustered(rows.select(*spec.columns), spec, self.buckets_per_day)
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy(spec.day_column)
             .parquet(self.path(spec.name))
         )
@@ -189,10 +191,15 @@ class Warehouse:
             df = self.read_only[spec.name].select(*cols)
             return df.withColumn(spec.day_column, spec.day_of()) if with_day and spec.day_source else df
         path = self.path(spec.name)
-        df = self.spark.read.schema(spec.stored_schema).option("basePath", path).parquet(path)
         if with_day and spec.day_column not in cols:
             cols.append(spec.day_column)
-        return df.select(*cols)
+        stored = lambda: self.spark.read.schema(spec.stored_schema).option("basePath", path).parquet(path).select(*cols)
+        if spec.name not in self.base:
+            return stored()
+        days = sorted(partition_days(self.spark, path, spec.day_column))
+        rest = self.base[spec.name].withColumn(spec.day_column, spec.day_of()).select(*cols, spec.day_column)
+        rest = rest.filter(~F.col(spec.day_column).isin(days)).select(*cols) if days else rest.select(*cols)
+        return rest.unionByName(stored()) if days else rest
 
     def read_days(self, spec: TableSpec, days: Sequence[dt.date]) -> DataFrame:
         """Rows of some days only; the filter prunes partitions."""
@@ -224,8 +231,39 @@ class Warehouse:
             .parquet(stage_path)
         )
 
-    def publish(self, spec: TableSpec, stage_path: str, days: Sequence[dt.date] | None = None) -> None:
-        """Replace the table's days that the staged copy holds (or ``days`` of them)."""
+    def _publishing(self, name: str) -> str:
+        return self.path(f"_publishing/{name}")
+
+    def _record_publishing(self, name: str, stage_path: str | None) -> None:
+        """Note the staged copy that is being published, or that none is."""
+        self.spark.createDataFrame([(stage_path,)], "stage_path string").coalesce(1).write.mode("append").json(
+            f"{self._publishing(name)}/{dt.datetime.now():%Y%m%dT%H%M%S%f}"
+        )
+
+    def recover(self) -> None:
+        """Complete the replacement of table days that a stopped run began."""
+        for spec in TABLES.values():
+            path = self._publishing(spec.name)
+            notes = read_if_there(
+                lambda: self.spark.read.schema("stage_path string").option("recursiveFileLookup", "true")
+                .json(path).select("stage_path", "_metadata.file_path")
+            )
+            last = max(notes.collect(), key=lambda r: r["file_path"], default=None) if notes else None
+            if last and last["stage_path"]:
+                self.publish(spec, last["stage_path"])
+
+    def publish(self, spec: TableSpec, stage_path: str, stop_after: Sequence[dt.date] | None = None) -> None:
+        """Replace the table's days that the staged copy holds.
+
+        With ``stop_after``, replace only those days and stop there, as a
+        crash would (used to exercise restarts)."""
+        self._record_publishing(spec.name, stage_path)
+        self._replace(spec, stage_path, stop_after)
+        if stop_after is not None:
+            raise StopRequested(f"stopped while publishing {spec.name}")
+        self._record_publishing(spec.name, None)
+
+    def _replace(self, spec: TableSpec, stage_path: str, days: Sequence[dt.date] | None) -> None:
         staged = (
             self.spark.read.schema(spec.stored_schema)
             .option("basePath", stage_path)
@@ -258,9 +296,8 @@ class Warehouse:
 
     def run_log(self, job: str) -> DataFrame:
         """Marks of one job (each job has its own folder, read on its own)."""
-        try:
-            df = self.spark.read.schema(RUN_LOG_SCHEMA).json(self._job_log(job))
-        except Exception:
+        df = read_if_there(lambda: self.spark.read.schema(RUN_LOG_SCHEMA).json(self._job_log(job)))
+        if df is None:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return df.filter(F.col("job") == F.lit(job))
 

@@ -10,8 +10,8 @@ effect becomes visible all at once.  Each micro-batch goes through ``foreachBatc
 * keep, per merge key, the line of the latest file then the highest line
   number (``max_by``, one aggregation);
 * upsert through the same staged, restartable path as the batch import,
-  under a run named after the batch id, so a micro-batch replayed after a
-  crash resumes or redoes its upsert without applying it twice.
+  under a run named after the batch id; a micro-batch replayed after a
+  crash repeats its upsert, which changes nothing the second time.
 
 The stream's checkpoint records which files each batch consumed: a restarted
 query skips committed files and replays at most the last, uncommitted batch.
@@ -20,6 +20,7 @@ query skips committed files and replays at most the last, uncommitted batch.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +30,27 @@ from paymart.operators import validate as V
 from paymart.operators.metrics import daily_metrics, eligible_payments, global_metrics
 from paymart.plans.runs import Run, distinct_days, upsert_step
 from paymart.schemas import FEED_SCHEMA, FX_RATES, MART_SCHEMA, PAYMENTS, RATE_FEED_SCHEMA, TableSpec
-from paymart.session import materialize
+from paymart.session import materialize, read_if_there
 from paymart.sources.tables import Warehouse, partition_days, replace_day_partitions
 
 STREAM_REJECT_COLUMNS = ["source_file", "line_no", "received_at", "business_day", "reasons", "raw_record"]
 
 
-FILES_PER_BATCH = 16
+#: One delivered file per micro-batch, so that each takes effect on its own.
+FILES_PER_BATCH = 1
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed line files as a stream, oldest file first, at most
     ``files_per_batch`` files per micro-batch (bounded batches at any
-    backlog).  Files of one batch become visible together."""
+    backlog).  Files of one batch become visible together.  No file is too
+    old to be loaded: the age limit, which the source insists on, is a
+    thousand years."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "365000d")
         .parquet(landing_dir)
     )
 
@@ -79,31 +83,29 @@ class FeedBatchLoader:
         self.order = order
         self.upsert = upsert
         self.after_upsert = after_upsert
+        #: Tells apart the batches of streams with different checkpoints.
+        self.stream = "0"
 
     def rejects_path(self) -> str:
-        return self.wh.path(f"{self.name}_stream_rej")
+        return self.wh.path(f"{self.name}_stream_rej/stream={self.stream}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         conform = V.conform_payment_feed if self.spec is PAYMENTS else V.conform_rate_feed
-        run = Run(self.wh, f"stream:{self.name}:{batch_id}")
-        if run.state(self.spec.name) == "staged":
-            upsert_step(run, self.spec, None, [])
-            touched = [dt.date.fromisoformat(d) for d in run.detail(self.spec.name).get("days", [])]
-        else:
-            lines = materialize(conform(batch), run.stage_path("lines"))
-            cols = [c for c in STREAM_REJECT_COLUMNS if c in lines.columns]
-            (
-                lines.filter(F.size("reasons") > 0)
-                .select(*cols)
-                .write.mode("overwrite")
-                .parquet(f"{self.rejects_path()}/batch_id={batch_id}")
-            )
-            touched = []
-            if self.upsert:
-                valid = lines.filter(F.size("reasons") == 0)
-                inc = materialize(latest_per_key(valid, self.spec, self.order), run.stage_path("increment"))
-                touched = distinct_days(inc.select(self.spec.day_of().alias("day")))
-                upsert_step(run, self.spec, inc, touched)
+        run = Run(self.wh, f"stream:{self.name}:{self.stream}:{batch_id}")
+        lines = materialize(conform(batch), run.stage_path("lines"))
+        cols = [c for c in STREAM_REJECT_COLUMNS if c in lines.columns]
+        (
+            lines.filter(F.size("reasons") > 0)
+            .select(*cols)
+            .write.mode("overwrite")
+            .parquet(f"{self.rejects_path()}/batch_id={batch_id}")
+        )
+        touched = []
+        if self.upsert:
+            valid = lines.filter(F.size("reasons") == 0)
+            inc = materialize(latest_per_key(valid, self.spec, self.order), run.stage_path("increment"))
+            touched = distinct_days(inc.select(self.spec.day_of().alias("day")))
+            upsert_step(run, self.spec, inc, touched)
         if self.after_upsert is not None and touched:
             self.after_upsert(touched)
         run.finish()
@@ -117,6 +119,7 @@ def start_feed_stream(
     schema,
     available_now: bool = True,
 ) -> StreamingQuery:
+    loader.stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
     writer = (
         landed_stream(spark, landing_dir, schema)
         .writeStream.foreachBatch(loader)
@@ -154,10 +157,9 @@ def read_stream_rejects(wh: Warehouse, name: str = "payments") -> DataFrame:
     path = wh.path(f"{name}_stream_rej")
     spark = wh.spark
     schema = "source_file string, line_no bigint, received_at timestamp_ntz, business_day date, reasons array<string>, raw_record string"
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").option("basePath", path).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id bigint")
+    schema += ", stream string, batch_id bigint"
+    stored = read_if_there(lambda: spark.read.schema(schema).option("basePath", path).parquet(path))
+    return stored if stored is not None else spark.createDataFrame([], schema)
 
 
 # ------------------------------------------------------------------ live mart
@@ -177,7 +179,8 @@ class LiveMart:
 
     def initialize(self) -> None:
         rows = global_metrics(self.wh.read(PAYMENTS, with_day=True), self.wh.read(FX_RATES))
-        rows.write.mode("overwrite").partitionBy("date_update").parquet(self.path)
+        static = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        static.partitionBy("date_update").parquet(self.path)
 
     def refresh(self, days) -> None:
         days = sorted(set(days))
@@ -243,18 +246,13 @@ class WatermarkedMetrics:
         if clock is not None:
             self._emit(clock)
 
-    def _pending(self) -> DataFrame:
-        spark = self.wh.spark
-        try:
-            return spark.read.option("basePath", self.pending).parquet(self.pending)
-        except Exception:
-            return None
+    def _pending(self) -> DataFrame | None:
+        days = partition_days(self.wh.spark, self.pending, "business_day")
+        return self.wh.spark.read.option("basePath", self.pending).parquet(self.pending) if days else None
 
     def _emitted(self) -> set[dt.date]:
-        try:
-            return {r[0] for r in self.wh.spark.read.parquet(self.emitted_path).select("day").collect()}
-        except Exception:
-            return set()
+        stored = read_if_there(lambda: self.wh.spark.read.schema("day date").parquet(self.emitted_path))
+        return {r[0] for r in stored.collect()} if stored is not None else set()
 
     def _emit(self, clock: dt.datetime | None) -> None:
         pending = self._pending()
@@ -263,7 +261,7 @@ class WatermarkedMetrics:
         # Days with pending lines, from the folder listing (no data scan).
         present = partition_days(self.wh.spark, self.pending, "business_day")
         if clock is not None:
-            present = {d for d in present if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) + self.lateness <= clock}
+            present = {d for d in present if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) + self.lateness < clock}
         ready = sorted(present - self._emitted())
         if not ready:
             return
@@ -281,13 +279,10 @@ class WatermarkedMetrics:
 
     def read(self) -> DataFrame:
         spark = self.wh.spark
-        try:
-            return (
-                spark.read.schema(MART_SCHEMA).option("basePath", self.out).parquet(self.out)
-                .select(*[f.name for f in MART_SCHEMA.fields])
-            )
-        except Exception:
+        stored = read_if_there(lambda: spark.read.schema(MART_SCHEMA).option("basePath", self.out).parquet(self.out))
+        if stored is None:
             return spark.createDataFrame([], MART_SCHEMA)
+        return stored.select(*[f.name for f in MART_SCHEMA.fields])
 
 
 def start_watermarked_metrics(spark, handler: WatermarkedMetrics, landing_dir, checkpoint_dir) -> StreamingQuery:
