@@ -80,15 +80,17 @@ class Bm25:
     def __init__(self, docs: list[np.ndarray], frequency: np.ndarray, n_docs: int):
         terms = [np.unique(ids, return_counts=True) for ids in docs]
         lengths = np.array([len(ids) for ids in docs], float)
-        shared, counts = np.unique(np.concatenate([t for t, _ in terms]), return_counts=True)
-        shared = shared[counts > 1]  # a token of one document relates it to no other
-        self._terms = [np.searchsorted(shared, t[np.isin(t, shared, assume_unique=True)]) for t, _ in terms]
-        idf = np.log(1 + (n_docs - frequency[shared] + 0.5) / (frequency[shared] + 0.5))
+        doc = np.repeat(np.arange(len(docs)), [len(t) for t, _ in terms])
+        token, tf = np.concatenate([t for t, _ in terms]), np.concatenate([n for _, n in terms])
+        shared = np.bincount(token) > 1  # a token of one document relates it to no other
+        row = np.cumsum(shared) - 1
+        kept = shared[token]
+        doc, token, tf = doc[kept], token[kept], tf[kept]
+        idf = np.log(1 + (n_docs - frequency[token] + 0.5) / (frequency[token] + 0.5))
         norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean()))
-        self._weights = np.zeros((len(shared), len(docs)), np.float32)
-        for k, (t, tf) in enumerate(terms):
-            tf = tf[np.isin(t, shared, assume_unique=True)]
-            self._weights[self._terms[k], k] = idf[self._terms[k]] * tf * (K1 + 1) / (tf + norm[k])
+        self._weights = np.zeros((int(shared.sum()), len(docs)), np.float32)
+        self._weights[row[token], doc] = idf * tf * (K1 + 1) / (tf + norm[doc])
+        self._terms = np.split(row[token], np.searchsorted(doc, np.arange(1, len(docs))))
 
     def scores(self, doc: int) -> np.ndarray:
         return self._weights[self._terms[doc]].sum(0)
@@ -103,15 +105,15 @@ def fill_windows(rests: list[np.ndarray], index: Bm25, window: int) -> Iterator[
         ranked = index.scores(seed)
         ranked[seed] = np.inf
         room, pieces = window, []
-        for k in np.argsort(-ranked, kind="stable"):
-            if left[k]:
-                length = int(min(room, left[k]))
-                pieces.append((int(k), int(used[k]), length))
-                used[k] += length
-                left[k] -= length
-                room -= length
-                if not room:
-                    break
+        unused = np.flatnonzero(left)
+        for k in unused[np.argsort(-ranked[unused], kind="stable")]:
+            length = int(min(room, left[k]))
+            pieces.append((int(k), int(used[k]), length))
+            used[k] += length
+            left[k] -= length
+            room -= length
+            if not room:
+                break
         yield pieces
 
 
