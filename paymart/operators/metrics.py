@@ -25,12 +25,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.numeric import wall_clock_literal
-
-from paymart.functions.numeric import ratio_half_away, round_half_away
+from paymart.functions.numeric import ratio_half_away, round_half_away, wall_clock_literal
 from paymart.schemas import BASE_CURRENCY, DONE_STATUS, MART_SCHEMA, RATE_TYPE
+from paymart.session import materialize
 
 METRIC_COLUMNS = [f.name for f in MART_SCHEMA.fields]
+#: Counted rows up to which a small stored table is sent to every executor.
+BROADCAST_ROWS = 100_000
 
 
 def _day_bounds(df: DataFrame, ts_col: str, start: dt.date | None, end: dt.date | None, day_col: str | None):
@@ -159,8 +160,8 @@ def converted_turnover(payments: DataFrame, rates: DataFrame) -> DataFrame:
 def tag_currency_counts(payments: DataFrame, day: dt.date) -> DataFrame:
     """Each eligible row of ``day`` with its currency's number of eligible rows.
 
-    The count comes from an aggregate joined back on (day, currency) rather
-    than a window, so raw rows are not shuffled into one task per currency.
+    The counts, one row per currency, are stored first and sent to the rows
+    if they are as few as expected, so raw rows are not shuffled by currency.
     """
     rows = payments.filter(
         (F.col("status") == F.lit(DONE_STATUS))
@@ -180,6 +181,9 @@ def tag_currency_counts(payments: DataFrame, day: dt.date) -> DataFrame:
     counts = rows.groupBy("date_update", "currency_from").agg(
         F.count(F.lit(1)).alias("total_currency_transactions")
     )
+    counts = materialize(counts, label="currency-counts")
+    if counts.count() <= BROADCAST_ROWS:
+        counts = F.broadcast(counts)
     return rows.join(counts, ["date_update", "currency_from"]).select(
         "operation_id",
         "transaction_dt",

@@ -51,7 +51,8 @@ def read_delimited(
 
     ``files`` are names relative to ``root``; ``source_file`` reports them as
     given.  Every record keeps its file and ``line_no`` (the header is line 1,
-    then one per record, so a quoted line break does not shift numbering).
+    then one per record, so a quoted line break does not shift numbering),
+    and ``received_at``, when its file was last written.
     Every file's header must be a permutation of ``fields``; the data is then
     re-bound per file by name.  A missing file fails the read.
 
@@ -84,6 +85,7 @@ def read_delimited(
             "*",
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
@@ -130,6 +132,7 @@ def read_delimited(
             ],
             "_path",
             (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
+            "received_at",
             F.col("_corrupt_record").alias("malformed_record"),
         )
         .filter(F.col("line_no") > 1)
@@ -140,6 +143,7 @@ def read_delimited(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in fields],
         file_name.alias("source_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
+        "received_at",
         "malformed_record",
     )
 
@@ -156,14 +160,33 @@ def _regex_quote(s: str) -> str:
     return re.escape(s)
 
 
-def read_batch_csv(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+def read_batch_csv(spark: SparkSession, root: str, files: Sequence[str], multiline: bool = True) -> DataFrame:
     """Transaction batch files as one text feed under the nine-column layout."""
-    return read_delimited(spark, root, files, PAYMENT_FIELDS)
+    return read_delimited(spark, root, files, PAYMENT_FIELDS, multiline=multiline)
 
 
-def read_rates_csv(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+def read_rates_csv(spark: SparkSession, root: str, files: Sequence[str], multiline: bool = True) -> DataFrame:
     """Rate history file(s) as text under the four-column layout."""
-    return read_delimited(spark, root, files, RATE_FIELDS)
+    return read_delimited(spark, root, files, RATE_FIELDS, multiline=multiline)
+
+
+def land_csv(
+    spark: SparkSession,
+    root: str,
+    files: Sequence[str],
+    landing_dir: str,
+    fields: Sequence[str] = PAYMENT_FIELDS,
+    multiline: bool = True,
+) -> None:
+    """Add delivered CSV files to the landing folder of a stream.
+
+    Each becomes one Parquet file, in the order given, so that the stream loads
+    them in that order and each as a whole.  A file landed again is loaded again:
+    stored rows stay as they are, its rejected lines are kept a second time.
+    """
+    for name in files:
+        lines = read_delimited(spark, root, [name], fields, multiline=multiline)
+        lines.repartition(1).write.mode("append").parquet(landing_dir)
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:

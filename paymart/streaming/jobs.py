@@ -25,6 +25,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paymart.operators import validate as V
 from paymart.operators.metrics import daily_metrics, eligible_payments, global_metrics
@@ -45,7 +46,8 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch
     ``files_per_batch`` files per micro-batch (bounded batches at any
     backlog).  Files of one batch become visible together.  No file is too
     old to be loaded: the age limit, which the source insists on, is a
-    thousand years."""
+    thousand years.  Lines that the CSV reader found malformed stay marked."""
+    schema = StructType([*schema.fields, StructField("malformed_record", StringType())])
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -11,11 +11,16 @@ import pyarrow.parquet as pq
 
 from paymart.operators.metrics import global_metrics
 from paymart.schemas import FEED_SCHEMA, FX_RATES, PAYMENTS
+from paymart.sources.feeds import land_csv
 from paymart.sources.tables import Warehouse
 from paymart.streaming import jobs as S
 
 OP1 = "00000000-0000-0000-0000-000000000001"
 OP2 = "00000000-0000-0000-0000-000000000002"
+CSV_HEADER = [
+    "operation_id", "account_number_from", "account_number_to", "currency_code", "country",
+    "status", "transaction_type", "amount", "transaction_dt",
+]
 
 
 def _line(op, amount, ts, status="done", source="b1.csv", line_no=2, received=dt.datetime(2022, 10, 2, 12)):
@@ -94,3 +99,25 @@ def test_watermark_drops_lines_landing_after_the_day_closes(spark, scratch):
         (dt.date(2022, 10, 1), 430, 10, 1, 1, 1),
         (dt.date(2022, 10, 2), 430, 7, 1, 1, 1),
     }
+
+
+def test_landed_csv_files_are_streamed_with_their_malformed_lines_rejected(spark, scratch):
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(f"{local}/inbox")
+    line = "{},1,2,430,north,done,transfer,{},2022-10-01 09:00:00.000"
+    for name, lines in {
+        "b 1.csv": [line.format(OP1, 100), line.format(OP2, 7) + ",surplus"],
+        "b2.csv": [line.format(OP1, 200)],
+    }.items():
+        with open(f"{local}/inbox/{name}", "w") as out:
+            out.write("\n".join([",".join(CSV_HEADER), *lines]) + "\n")
+        os.utime(f"{local}/inbox/{name}", (1664700000 + len(lines) * -60,) * 2)
+    land_csv(spark, f"{scratch}/inbox", ["b 1.csv", "b2.csv"], f"{scratch}/landing")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.init_tables()
+    _run(lambda: S.start_payment_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt"))
+
+    assert [(r["operation_id"], r["amount"]) for r in wh.read(PAYMENTS).collect()] == [(OP1, 200)]
+    rejects = S.read_stream_rejects(wh).collect()
+    assert [(r["source_file"], r["line_no"]) for r in rejects] == [("b 1.csv", 3)]
+    assert rejects[0]["received_at"].year == 2022
