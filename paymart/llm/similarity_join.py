@@ -72,8 +72,8 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
                 grams = shingles(text, words)
                 n = len(grams)
-                # Sets so small that only equal ones are similar need no prefix.
-                first = n - -(-percent * n // 100) + 1 if 100 * (n - 1) >= percent * n else 0
+                # The most alike of all other sets has one n-gram more. Sets so small that even it is not similar need no prefix.
+                first = n - -(-percent * n // 100) + 1 if 100 * n >= percent * (n + 1) else 0
                 rare = grams[np.lexsort((grams, frequency.value[grams % BUCKETS]))[:first]]
                 parts = np.minimum(np.bincount((grams >> np.uint64(58)).astype(int), minlength=PARTS), 255)
                 rows.append((doc_id, key, n, xxhash.xxh3_128_digest(grams.tobytes()), parts.astype("u1").tobytes(), rare.view(np.int64)))

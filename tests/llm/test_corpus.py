@@ -172,6 +172,15 @@ def test_similar_documents(spark, monkeypatch, block):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent, size", [(90, 9), (80, 4), (50, 1)])
+def test_small_sets_link_to_those_with_one_more(spark, percent, size):
+    shorter = [" ".join(BASE[k : k + size + 2]) for k in (0, 30)]
+    texts = [shorter[0], shorter[0] + " more", shorter[1], "more " + shorter[1], " ".join(BASE[15 : 15 + size + 1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similarity_join.link_similar(docs, 3, percent).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 102), (102, 101), (5, 5)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
