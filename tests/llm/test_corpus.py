@@ -196,6 +196,19 @@ def test_personal_data(docs, rows):
     assert [s.kind for s in personal_data.find_spans("IBAN DE89 3704 0044 0532 0130 00")] == ["iban"]
 
 
+def test_account_numbers_end_at_their_countrys_length():
+    # Account numbers from public examples of the format; the texts around them are made up for the test.
+    belgian, spanish, german = "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"
+    for text, wanted in {
+        f"IBAN {belgian} BIC GKCCBEBB": [belgian],
+        f"{spanish} 2024 {belgian} {belgian} EUR": [spanish, belgian, belgian],
+        f"REF AB12 CDEF 1234 {belgian}, {german} BIC": [belgian, german],
+        f"BE68539007547034 BIC, {belgian}": ["BE68539007547034", belgian],
+        f"BE68539007547034BIC {belgian}1": [],
+    }.items():
+        assert [text[s.start : s.end] for s in personal_data.find_spans(text) if s.kind == "iban"] == wanted
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="ab1@.-_% ", max_size=30))
 def test_emails_are_those_of_one_pattern(text):
