@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from paymart.llm.rows import BLANK, WORD, text_key, text_or_empty
 from paymart.session import materialize
 
-#: A line is boilerplate of a host when more than so many of its different documents hold it ...
+#: A line is boilerplate of a host when more than so many of its different documents hold it, however large the host ...
 LINE_DOCS = 50
-#: ... and more than this share of them.
-LINE_SHARE = 0.02
+#: ... or, on a small host, more than two documents and this share of all.
+LINE_SHARE = 0.2
 #: A document is depleted when boilerplate lines hold more than this share of its words.
 DEPLETED_SHARE = 0.7
 
@@ -91,9 +91,9 @@ def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
     seen = lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("n_docs"))
     hosts = lines.groupBy(F.col("host").alias("of_host")).agg(F.count_distinct("text_key").alias("host_docs"))
     frequent = materialize(
-        seen.where(F.col("n_docs") > LINE_DOCS)
+        seen.where("n_docs > 2")
         .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-        .where(F.col("n_docs") > LINE_SHARE * F.col("host_docs"))
+        .where(F.col("n_docs") > F.least(F.lit(LINE_DOCS), 2 + LINE_SHARE * F.col("host_docs")))
         .select("host", "line"),
         label="frequent-lines",
     ).withColumnsRenamed({"host": "frequent_host", "line": "frequent_line"})

@@ -112,6 +112,15 @@ def test_documents_of_frequent_lines_are_depleted(spark):
     assert kept == {*range(100, 105), *range(200, 290)}
 
 
+def test_frequent_lines_count_on_hosts_of_any_size(spark):
+    menu = "\n".join(f"menu entry {c} " + "of this site " * 5 for c in "abcd")
+    own = lambda i: " ".join(f"story{i}part{k}" for k in range(60))
+    rows = [(i, f"{menu}\nunique {own(i)[:12]}", "small") for i in range(6)]
+    rows += [(100 + i, f"{menu}\nunique {own(i)[:12]}", "large") for i in range(60)] + [(1000 + i, own(i), "large") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    assert {r["doc_id"] for r in quality.judge(docs).where("kept").collect()} == {*range(1000, 5000)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (5 + i % 40), None if i % 9 == 0 else f"s{i % 4}") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
