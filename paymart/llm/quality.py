@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.rows import BLANK, WORD, text_key, text_or_empty
+from paymart.llm.rows import BLANK, WORD, join_decision, text_key, text_or_empty
 from paymart.session import materialize
 
 #: A line is boilerplate of a host when more than so many of its different documents hold it, however large the host ...
@@ -70,22 +70,25 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Words of each document that lie in lines repeated across its host's documents.
+def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Lines of each document that are repeated across its host's documents.
 
     Lines are compared without case, digits and surrounding blanks. Copies of a
     text count as one document, so a text copied often does not condemn itself.
-    Returns doc_id, text_key, boilerplate_words, for documents that have any.
+    Returns doc_id, text_key, boilerplate_words, boilerplate_at (the lines'
+    places in the text, from 0), for documents that have any.
     """
     normal = lambda line: F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\f"))), "[0-9]+", "0")
     lines = F.transform(
-        F.filter(F.split(text_or_empty(), "\n", -1), lambda line: line.rlike(WORD)),
-        lambda line: F.struct(F.xxhash64(normal(line)).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")),
+        F.split(text_or_empty(), "\n", -1),
+        lambda line, at: F.struct(
+            F.xxhash64(normal(line)).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"), at.alias("at")
+        ),
     )
     lines = materialize(
-        docs.select("doc_id", text_key().alias("text_key"), F.col(host).alias("host"), F.explode(lines).alias("at"))
-        .groupBy("doc_id", "text_key", "host", "at.line")
-        .agg(F.sum("at.words").alias("words")),
+        docs.select("doc_id", text_key().alias("text_key"), F.col(host).alias("host"), F.explode(lines).alias("of"))
+        .select("doc_id", "text_key", "host", "of.*")
+        .where("words > 0"),
         label="lines",
     )
     seen = lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("n_docs"))
@@ -101,7 +104,12 @@ def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
     return (
         lines.join(frequent, same, "left_semi")
         .groupBy("doc_id", "text_key")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .agg(F.collect_set(F.struct("at", "words")).alias("found"))  # a set, as rows may be repeated
+        .select(
+            "doc_id", "text_key",
+            F.aggregate("found", F.lit(0).cast("long"), lambda n, line: n + line["words"]).alias("boilerplate_words"),
+            F.col("found.at").alias("boilerplate_at"),
+        )
     )
 
 
@@ -114,9 +122,10 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     fails; a null host is a host of its own; repeated rows are judged alike; an
     empty table gives no rows.
 
-    Returns doc_id, text_key, the measures, base_failed, boilerplate_words, kept.
+    Returns doc_id, text_key, the measures, base_failed, boilerplate_words,
+    boilerplate_at (null if there are none), kept.
     """
-    lines = materialize(boilerplate_words(docs, host), label="boilerplate").withColumnsRenamed(
+    lines = materialize(boilerplate_lines(docs, host), label="boilerplate").withColumnsRenamed(
         {"doc_id": "line_id", "text_key": "line_key"}
     )
     same = F.col("doc_id").eqNullSafe(F.col("line_id")) & F.col("text_key").eqNullSafe(F.col("line_key"))
@@ -129,3 +138,22 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("boilerplate_words") <= DEPLETED_SHARE * F.col("n_words")))
     )
+
+
+def clean(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The documents that ``judge`` keeps, without the lines that are frequent on their host.
+
+    The columns stay; ``n_chars``, if there, follows the text.
+    """
+    changed = judge(docs, host).where("not kept or boilerplate_at is not null")
+    changed = changed.select("doc_id", "text_key", F.col("kept").alias("__kept"), F.col("boilerplate_at").alias("__cut"))
+    changed = materialize(changed.dropDuplicates(["doc_id", "text_key"]), label="changed")
+    lines = F.split("text", "\n", -1)
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__cut")
+    text = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
+    found = join_decision(docs, changed, "left").where("coalesce(__kept, true)")
+    found = found.withColumn("text", F.when(F.col("__cut").isNull(), F.col("text")).otherwise(text))
+    if "n_chars" in docs.columns:
+        n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", F.when(F.col("__cut").isNull(), F.col("n_chars")).otherwise(n_chars))
+    return found.select(docs.columns)

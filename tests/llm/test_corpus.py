@@ -112,13 +112,24 @@ def test_documents_of_frequent_lines_are_depleted(spark):
     assert kept == {*range(100, 105), *range(200, 290)}
 
 
+def test_kept_texts_lose_frequent_lines(spark):
+    own = lambda i: " ".join("abcdefghij"[i] + "abcdefghij"[k % 10] * (1 + k // 10) for k in range(60))
+    rows = [(i, f"Menu {i}\n\n{own(i)}\n menu 7\nend {own(i)[:9]}", "site", 0) for i in range(9)]
+    rows += [(9, own(9), "site", 5), (9, own(9), "site", 5), rows[0]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int").repartition(3)
+    wanted = [(i, f"\n{own(i)}\nend {own(i)[:9]}", "site") for i in [*range(9), 0]]
+    wanted = [(*row, len(row[1])) for row in wanted] + rows[9:11]
+    found = quality.clean(docs)
+    assert found.columns == docs.columns and Counter(map(tuple, found.collect())) == Counter(wanted)
+
+
 def test_frequent_lines_count_on_hosts_of_any_size(spark):
-    menu = "\n".join(f"menu entry {c} " + "of this site " * 5 for c in "abcd")
-    own = lambda i: " ".join(f"story{i}part{k}" for k in range(60))
-    rows = [(i, f"{menu}\nunique {own(i)[:12]}", "small") for i in range(6)]
-    rows += [(100 + i, f"{menu}\nunique {own(i)[:12]}", "large") for i in range(60)] + [(1000 + i, own(i), "large") for i in range(4000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
-    assert {r["doc_id"] for r in quality.judge(docs).where("kept").collect()} == {*range(1000, 5000)}
+    own = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    text = F.when(F.col("id") < 66, F.concat(F.lit("menu of this site\n"), own)).otherwise(own)
+    host = F.when(F.col("id") < 6, "small").otherwise("large")
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), text.alias("text"), host.alias("source"))
+    found = quality.boilerplate_lines(docs).collect()
+    assert {(r["doc_id"], r["boilerplate_words"]) for r in found} == {(i, 4) for i in range(66)}
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
