@@ -206,7 +206,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     in one group. Rows without id take part; a group is named by its smallest
     id, and one without any id has none. An empty table gives no rows.
 
-    Returns doc_id, text_key, n_shingles, component_id.
+    Returns doc_id, text_key, n_shingles, component_id, component (a number that
+    also tells groups without ids apart; null for a text without n-grams).
     """
     described = _describe(docs, words, percent)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "n_shingles", "parts", "prefix"))
@@ -222,7 +223,9 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     named = nodes.select("node", "set_key", "doc_id").join(roots, "node", "left")
     names = named.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("doc_id").alias("component_id"))
     groups = materialize(
-        named.withColumn("root", F.coalesce("root", "node")).join(names, "root").select("set_key", "component_id"), label="groups"
+        named.withColumn("root", F.coalesce("root", "node")).join(names, "root").select("set_key", "component_id", F.col("root").alias("component")),
+        label="groups",
     )
-    linked = described.where("n_shingles > 0").join(groups, "set_key").select("doc_id", "text_key", "n_shingles", "component_id")
-    return linked.union(described.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", "doc_id"))
+    linked = described.where("n_shingles > 0").join(groups, "set_key")
+    blank = described.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", "doc_id", F.lit(None).cast("long"))
+    return linked.select("doc_id", "text_key", "n_shingles", "component_id", "component").union(blank)

@@ -318,3 +318,18 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
         docs = stages[name](spark, docs, "")
         assert {r["doc_id"] for r in docs.collect()} == left and docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r["doc_id"] for r in stages["packing"](spark, stages["mixing sources"](spark, docs, ""), "").collect()} == left
+
+
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+
+    a, b = " ".join(BASE), " ".join(reversed(BASE))
+    exact = [(1, a, "x"), (1, a, "y"), (1, a.upper(), "x"), (None, b, "x"), (None, b, "x"), (None, b.upper(), "x"), (2, "other", "x"), (1, "third", "x")]
+    near = [(1, a, "x"), (1, a + " end", "x"), (None, b, "x"), (None, b + " end", "x"), (None, "other", "x"), (1, "third", "x")]
+    for stage, rows, wanted in (
+        (corpus_pipeline.drop_copies, exact, [(1, a), (None, b), (2, "other"), (1, "third")]),
+        (corpus_pipeline.drop_near_copies, near, [(1, a), (None, b), (None, "other"), (1, "third")]),
+    ):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+        found = Counter((r["doc_id"], r["text"].lower().removesuffix(" end")) for r in stage(spark, docs, "").collect())
+        assert found == Counter(wanted)
