@@ -284,6 +284,21 @@ def test_packing_uses_every_id_once(docs, rows):
         assert all(zlib.crc32(np.array(wanted[key][a : a + n], "<u4").tobytes()) == crc for a, n, crc in parts)
 
 
+def test_related_documents_meet_from_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 64)
+    random = np.random.default_rng(1)
+    words = [f"{a}{b}{c}" for a in ("stone", "river", "cloud", "tiger") for b in ("land", "fall", "wood", "light") for c in ("er", "ing", "ed", "s")]
+    known = [w for w in (f" {chr(97 + a)}{chr(97 + b)}{chr(97 + c)}" for a in range(26) for b in range(26) for c in range(26))]
+    topics = [random.choice(known, 40) for _ in range(300)]
+    texts = ["".join([*random.choice(topics[i % 300], 60), *(" " + w for w in random.choice(words, 30))]) for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    together = defaultdict(set)
+    for r in packing.pack_documents(docs).collect():
+        together[r["sequence_id"]].add(r["doc_id"])
+    met = {a for ids in together.values() for a in ids if any(a != b and a % 300 == b % 300 for b in ids)}
+    assert len(met) > 800
+
+
 def test_token_files_in_order(docs, rows):
     found = sorted((r["start"], r["doc_id"], r["n_tokens"], r["ids_crc32"]) for r in token_files.tokenize_to_files(docs, partitions=4).collect())
     ids = [(d, [*plain_ids(t), 2]) for d, t in rows]
