@@ -73,12 +73,12 @@ def measure(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Lines of each document that are repeated across its host's documents.
 
-    Lines are compared without case, digits and surrounding blanks. Copies of a
+    Lines are compared without case, numbers and surrounding blanks; digits within words count. Copies of a
     text count as one document, so a text copied often does not condemn itself.
     Returns doc_id, text_key, boilerplate_words, boilerplate_at (the lines'
     places in the text, from 0), for documents that have any.
     """
-    normal = lambda line: F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\f"))), "[0-9]+", "0")
+    normal = lambda line: F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\f"))), r"\b[0-9]+\b", "0")
     lines = F.transform(
         F.split(text_or_empty(), "\n", -1),
         lambda line, at: F.struct(
