@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm import (
-    exact_dedup, licences, mixing, packing, personal_data, quality, sharding, similarity_join, token_counts, token_files,
+    collocations, exact_dedup, licences, mixing, packing, personal_data, quality, sharding, similarity_join, simhash,
+    token_counts, token_files, whitening,
 )
 
 
@@ -94,3 +95,23 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids to packed files and index what is read back."""
     return token_files.tokenize_to_files(_documents(spark, sf_dir))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per embedding and component: its value on the component, scaled to unit variance."""
+    found = whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error"
+    )
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its 64-bit fingerprint, and the group of those that differ in 4 bits at most."""
+    found = simhash.link_near(_documents(spark, sf_dir), words=4, radius=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language: the 2000 phrases whose words stand together most, of those found a hundred times."""
+    return collocations.find_collocations(_documents(spark, sf_dir))
