@@ -1,4 +1,4 @@
-"""Quality rules for web text: measures of each text, and boilerplate lines found across documents."""
+"""Quality rules for web text: measures of each text, and boilerplate passages found across documents."""
 
 from __future__ import annotations
 
@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from paymart.llm.rows import BLANK, WORD, join_decision, text_key, text_or_empty
 from paymart.session import materialize
 
-#: A line is boilerplate of a host when more than so many of its different documents hold it, however large the host ...
-LINE_DOCS = 50
+#: Letters and digits that a passage must have to count as boilerplate: a long line, or some short ones that stand together ...
+PASSAGE_LETTERS = 40
+#: ... but no more lines than this.
+PASSAGE_LINES = 5
+#: A passage is boilerplate of a host when more than so many of its different documents hold it ...
+PASSAGE_DOCS = 50
+#: ... or, on a large host, this share of all ...
+LARGE_HOST_SHARE = 0.001
 #: ... or, on a small host, more than two documents and this share of all.
-LINE_SHARE = 0.2
+SMALL_HOST_SHARE = 0.2
 #: A document is depleted when boilerplate lines hold more than this share of its words.
 DEPLETED_SHARE = 0.7
 
@@ -70,41 +76,68 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Lines of each document that are repeated across its host's documents.
+def passages(text: Column) -> Column:
+    """The passages that begin at each line of a text: its hash, and the places (from 0) and words of its lines.
 
-    Lines are compared without case, numbers and surrounding blanks; digits within words count. Copies of a
-    text count as one document, so a text copied often does not condemn itself.
-    Returns doc_id, text_key, boilerplate_words, boilerplate_at (the lines'
-    places in the text, from 0), for documents that have any.
+    A passage is the line with as many of the next ones as it takes to have enough
+    letters. Lone short lines, such as a closing brace in code, have none. Lines are
+    compared without case, numbers and surrounding blanks; digits within words count.
     """
     normal = lambda line: F.regexp_replace(F.lower(F.btrim(line, F.lit(" \t\r\x0b\f"))), r"\b[0-9]+\b", "0")
     lines = F.transform(
-        F.split(text_or_empty(), "\n", -1),
+        F.split(text, "\n", -1),
         lambda line, at: F.struct(
-            F.xxhash64(normal(line)).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"), at.alias("at")
+            F.xxhash64(normal(line)).alias("hash"), F.regexp_count(line, F.lit(r"[\p{L}\p{N}]")).alias("letters"),
+            F.struct(at.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words")).alias("place"),
         ),
     )
-    lines = materialize(
-        docs.select("doc_id", text_key().alias("text_key"), F.col(host).alias("host"), F.explode(lines).alias("of"))
-        .select("doc_id", "text_key", "host", "of.*")
-        .where("words > 0"),
-        label="lines",
+    lines = F.filter(lines, lambda line: line["place"]["words"] > 0)
+
+    def begin(lines: Column) -> Column:
+        def passage(at: Column) -> Column:
+            letters, sizes = F.lit(0), []
+            for k in range(PASSAGE_LINES):
+                letters = letters + F.get(lines, at + k)["letters"]  # null beyond the last line
+                sizes.append(F.when(letters >= PASSAGE_LETTERS, k + 1))
+            held = F.slice(lines, at + 1, F.coalesce(*sizes, F.lit(0)))
+            return F.struct(F.xxhash64(held["hash"]).alias("passage"), held["place"].alias("places"))
+
+        return F.filter(F.transform(F.sequence(F.lit(0), F.size(lines) - 1), passage), lambda p: F.size(p["places"]) > 0)
+
+    # A one-element array names the lines, so that they are worked out once.
+    return F.flatten(F.transform(F.filter(F.array(lines), lambda found: F.size(found) > 0), begin))
+
+
+def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Lines of each document in passages that are repeated across its host's documents.
+
+    Of all documents with a passage, the one with the smallest text_key keeps it. So one
+    document of a family of near copies stays whole. Copies of a text count as one
+    document, so a text copied often does not condemn itself.
+    Returns doc_id, text_key, boilerplate_words, boilerplate_at (the lines'
+    places in the text, from 0), for documents that have any.
+    """
+    found = materialize(
+        docs.select("doc_id", text_key().alias("text_key"), F.col(host).alias("host"), F.explode(passages(text_or_empty())).alias("of"))
+        .select("doc_id", "text_key", "host", "of.*"),
+        label="passages",
     )
-    seen = lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("n_docs"))
-    hosts = lines.groupBy(F.col("host").alias("of_host")).agg(F.count_distinct("text_key").alias("host_docs"))
+    seen = found.groupBy("host", "passage").agg(F.count_distinct("text_key").alias("n_docs"), F.min("text_key").alias("first_key"))
+    hosts = docs.groupBy(F.col(host).alias("of_host")).agg(F.count_distinct(text_key()).alias("host_docs"))
+    most = F.least(2 + SMALL_HOST_SHARE * F.col("host_docs"), F.greatest(F.lit(PASSAGE_DOCS), LARGE_HOST_SHARE * F.col("host_docs")))
     frequent = materialize(
         seen.where("n_docs > 2")
         .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-        .where(F.col("n_docs") > F.least(F.lit(LINE_DOCS), 2 + LINE_SHARE * F.col("host_docs")))
-        .select("host", "line"),
-        label="frequent-lines",
-    ).withColumnsRenamed({"host": "frequent_host", "line": "frequent_line"})
-    same = F.col("host").eqNullSafe(F.col("frequent_host")) & (F.col("line") == F.col("frequent_line"))
+        .where(F.col("n_docs") > most)
+        .select("host", "passage", "first_key"),
+        label="frequent-passages",
+    ).withColumnsRenamed({"host": "frequent_host", "passage": "frequent_passage"})
+    same = F.col("host").eqNullSafe(F.col("frequent_host")) & (F.col("passage") == F.col("frequent_passage"))
     return (
-        lines.join(frequent, same, "left_semi")
+        found.join(frequent, same & (F.col("text_key") != F.col("first_key")), "left_semi")
+        .select("doc_id", "text_key", F.explode("places").alias("place"))
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("at", "words")).alias("found"))  # a set, as rows may be repeated
+        .agg(F.collect_set("place").alias("found"))  # a set, as passages overlap and rows may be repeated
         .select(
             "doc_id", "text_key",
             F.aggregate("found", F.lit(0).cast("long"), lambda n, line: n + line["words"]).alias("boilerplate_words"),
@@ -117,7 +150,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measure every document and decide whether it is kept.
 
     A text fails on its own with under 50 words, or when more than half of its
-    words repeat. Other documents are rejected when little is left after lines
+    words repeat. Other documents are rejected when little is left after passages
     that are frequent on their host are removed. A null text has no words and
     fails; a null host is a host of its own; repeated rows are judged alike; an
     empty table gives no rows.
@@ -141,7 +174,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def clean(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that ``judge`` keeps, without the lines that are frequent on their host.
+    """The documents that ``judge`` keeps, without the passages that are frequent on their host.
 
     The columns stay; ``n_chars``, if there, follows the text.
     """

@@ -103,33 +103,67 @@ def test_quality_measures(docs, rows):
     assert Counter(tuple(r[n] for n in names) for r in quality.judge(docs).collect()) == wanted
 
 
-def test_documents_of_frequent_lines_are_depleted(spark):
-    menu = "\n".join(f"menu entry {c} " + "of this site " * 5 for c in "abcd")
-    own = lambda i: " ".join(f"story{i}part{k}" for k in range(60))
-    rows = [(i, f"{menu}\nunique {i}", "site") for i in range(80)] + [(100 + i, f"{menu}\n{own(i)}\n{own(i + 500)}", "site") for i in range(5)]
-    rows += [(200 + i, own(999), "site") for i in range(90)]  # many copies of one text are no boilerplate
-    kept = {r["doc_id"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect() if r["kept"]}
-    assert kept == {*range(100, 105), *range(200, 290)}
-
-
-def test_kept_texts_lose_frequent_lines(spark):
-    own = lambda i: " ".join("abcdefghij"[i] + "abcdefghij"[k % 10] * (1 + k // 10) for k in range(60))
-    rows = [(i, f"Menu {i}\n\n{own(i)}\n menu 7\nend {own(i)[:9]}", "site", 0) for i in range(9)]
-    rows += [(9, own(9), "site", 5), (9, own(9), "site", 5), rows[0]]
+def letters(i, n):
+    """Words that only document ``i`` has."""
+    return " ".join(f"{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[k % 10] * (1 + k // 10)}" for k in range(n))
+
+
+def kept_of(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    return {r["doc_id"]: r["text"] for r in quality.clean(docs).collect()}
+
+
+def test_pages_of_a_menu_are_depleted(spark):
+    menu = "menu\n" + "\n".join(letters(90 + k, 20) for k in range(4))
+    rows = [(i, f"{menu}\nunique {i}", "site") for i in range(80)] + [(100 + i, f"{menu}\n{letters(i, 130)}", "site") for i in range(5)]
+    rows += [(200 + i, letters(7, 60), "site") for i in range(90)]  # many copies of one text are no boilerplate
+    kept = kept_of(spark, rows)
+    whole = [i for i, text in kept.items() if "menu" in text]  # the one page that keeps the menu
+    assert len(whole) == 1 and set(kept) == {*range(100, 105), *range(200, 290), *whole}
+
+
+def test_short_menu_lines_that_stand_together_are_removed(spark):
+    menu = "Home\n\nLatest news 12\nAbout us\nContact form\nTerms of use\n Privacy"
+    rows = [(i, f"{menu.replace('12', str(i))}\n{letters(i, 60)}\nAbout us", "site") for i in range(9)]
+    kept = kept_of(spark, rows)
+    assert set(kept) == set(range(9))
+    assert sorted(kept.values(), key=len)[:8] == sorted((f"\n{letters(i, 60)}\nAbout us" for i in kept if "Home" not in kept[i]), key=len)
+
+
+@pytest.mark.parametrize("n", [5, 60, 400])
+def test_code_keeps_its_short_lines(spark, n):
+    code = lambda i: "\n".join(f"if ({' '.join(letters(i, 72).split()[6 * k :][:6])}) {{\n    return 0;\n}}\n}}" for k in range(12))
+    rows = [(i, code(i), "code") for i in range(n)]
+    assert kept_of(spark, rows) == {i: text for i, text, _ in rows}
+
+
+def test_one_of_many_near_copies_stays(spark):
+    article = [letters(k, 12) for k in range(20)]
+    rows = [(i, "\n".join([*article[: i % 20], f"{article[i % 20]} {letters(i, 3)}", *article[i % 20 + 1 :]]), "news") for i in range(60)]
+    rows += [(100 + i, letters(30 + i, 60), "news") for i in range(10)]
+    kept = kept_of(spark, rows)
+    assert set(range(100, 110)) < set(kept) and [kept[i] for i in kept if i < 100] == [t for i, t, _ in rows if i in kept and i < 100]
+    assert len([i for i in kept if i < 100]) == 1
+
+
+def test_cleaned_rows_keep_their_columns(spark):
+    line = "This line stands on every page of the site, whatever else"
+    rows = [(i, f"{line} {i}\n{letters(i, 60)}", "site", 0) for i in range(9)]
+    rows += [(9, letters(9, 60), "site", 5), (9, letters(9, 60), "site", 5), rows[0]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int").repartition(3)
-    wanted = [(i, f"\n{own(i)}\nend {own(i)[:9]}", "site") for i in [*range(9), 0]]
-    wanted = [(*row, len(row[1])) for row in wanted] + rows[9:11]
     found = quality.clean(docs)
-    assert found.columns == docs.columns and Counter(map(tuple, found.collect())) == Counter(wanted)
+    cut = [r for r in found.collect() if r["n_chars"] not in (0, 5)]
+    assert found.columns == docs.columns and found.count() == len(rows) and len(cut) >= 8
+    assert all(r["text"] == letters(r["doc_id"], 60) and r["n_chars"] == len(r["text"]) for r in cut)
 
 
-def test_frequent_lines_count_on_hosts_of_any_size(spark):
+def test_frequent_passages_count_on_hosts_of_any_size(spark):
     own = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
-    text = F.when(F.col("id") < 66, F.concat(F.lit("menu of this site\n"), own)).otherwise(own)
+    text = F.when(F.col("id") < 66, F.concat(F.lit("this menu is on every single page of the whole site\n"), own)).otherwise(own)
     host = F.when(F.col("id") < 6, "small").otherwise("large")
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), text.alias("text"), host.alias("source"))
-    found = quality.boilerplate_lines(docs).collect()
-    assert {(r["doc_id"], r["boilerplate_words"]) for r in found} == {(i, 4) for i in range(66)}
+    found = {r["doc_id"]: r["boilerplate_words"] for r in quality.boilerplate_lines(docs).collect()}
+    assert set(found.values()) == {11} and len(found) == 64 and len([i for i in found if i < 6]) == 5
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
