@@ -23,7 +23,6 @@ from paymart.session import materialize
 
 #: N-gram frequencies are summed over so many hash buckets. Any order finds all links; a rare-first one compares less.
 BUCKETS = 1 << 20
-_CHUNK = 1 << 16
 #: Members of a list or family that one task compares; larger ones are dealt out as pairs of blocks.
 BLOCK = 1024
 #: Parts of the hash range that the suffix filter counts n-grams in.
@@ -41,25 +40,17 @@ def _bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents' n-grams fall in each hash bucket: BUCKETS numbers, whatever the corpus size."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, "<u4")
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, shingles(text, words) % BUCKETS, 1)
-        yield pd.DataFrame({"chunk": range(BUCKETS // _CHUNK), "counts": [c.tobytes() for c in total.reshape(-1, _CHUNK)]})
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": used, "count": total[used]})
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, counts in zip(batch["chunk"], batch["counts"]):
-                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, "<u4").astype("<u8")
-        yield pd.DataFrame({"chunk": list(total), "counts": [c.tobytes() for c in total.values()]})
-
-    schema = "chunk long, counts binary"
-    found = docs.select("text").mapInPandas(count, schema).repartition("chunk").mapInPandas(add, schema)
-    result = np.zeros((BUCKETS // _CHUNK, _CHUNK), "<u8")
-    for row in found.collect():
-        result[row["chunk"]] = np.frombuffer(row["counts"], "<u8")
-    return result.reshape(-1)
+    found = docs.select("text").mapInPandas(count, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    result = np.zeros(BUCKETS, np.int64)
+    result[found["bucket"].to_numpy()] = found["count"].to_numpy()
+    return result
 
 
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
