@@ -220,6 +220,17 @@ def dedupe_by_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     ).select(*spec.columns, "conflict")
 
 
+#: Of two lines for one payment, that of the latest file counts, then the one further down.
+LATEST = ("received_at", "source_file", "line_no")
+
+
+def latest_per_key(valid: DataFrame, spec: TableSpec, order: Sequence[str] = LATEST) -> DataFrame:
+    """One row per merge key: the values of the line that sorts last by ``order``."""
+    key, values = list(spec.merge_key), spec.value_columns
+    picked = valid.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_v"))
+    return picked.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*spec.columns)
+
+
 def increment_of(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of a :func:`dedupe_by_key` result, once its conflicts are handled."""
     return checked.filter(~F.col("conflict")).select(*spec.columns)

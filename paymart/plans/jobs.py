@@ -56,6 +56,7 @@ def load_feed(
     per_day_conflicts: bool = False,
     report: bool = False,
     undated_once: bool = False,
+    latest: bool = False,
 ) -> LoadReport:
     """Validate, quarantine and upsert the given load days of one feed.
 
@@ -65,7 +66,9 @@ def load_feed(
     replaced, the rejects of each load day are replaced and the target days
     are upserted through the staging folder.  With ``per_day_conflicts`` a
     day with conflicts fails alone (reported in ``failed_days``); otherwise
-    the whole job fails.
+    the whole job fails.  With ``latest``, payments have no conflicts: of the
+    lines for one key, the last one delivered counts.  Lines of withdrawn files
+    are left out.
     """
     wh = run.wh
     days = sorted(set(days))
@@ -73,16 +76,19 @@ def load_feed(
     if not days:
         return out
     day_col = spec.day_of()
-    conformed = _conformer(spec)(feed)
+    conformed = _conformer(spec)(wh.without_withdrawn(feed))
     scoped = conformed.filter(F.col("business_day").isin(days) | F.col("business_day").isNull())
     scoped = materialize(scoped, run.stage_path(f"{spec.name}_lines"))
     if strict:
         n = V.rejects(scoped, days).count()
         if n:
             raise V.RejectedLinesError(f"{spec.name}: {n} line(s) cannot be loaded")
-    checked = materialize(
-        V.dedupe_by_key(V.valid_rows(scoped, spec, days), spec), run.stage_path(f"{spec.name}_checked")
-    )
+    if latest and spec is PAYMENTS:
+        valid = scoped.filter((F.size("reasons") == 0) & F.col("business_day").isin(days))
+        checked = V.latest_per_key(valid, spec).withColumn("conflict", F.lit(False))
+    else:
+        checked = V.dedupe_by_key(V.valid_rows(scoped, spec, days), spec)
+    checked = materialize(checked, run.stage_path(f"{spec.name}_checked"))
     failed = distinct_days(checked.filter("conflict").select(day_col.alias("day")))
     if failed and not per_day_conflicts:
         raise V.ConflictingRowsError(f"{spec.name}: conflicting rows for one key on {failed}")
@@ -145,10 +151,7 @@ def refresh_mart(run: Run, days: Sequence[dt.date]) -> None:
     """Recompute the given days' metrics and upsert them (nothing deleted)."""
     wh = run.wh
     days = sorted(set(days))
-    eligible = eligible_payments(wh.read(PAYMENTS, with_day=True), days[0], days[-1]).filter(
-        F.col("date_update").isin(days)
-    )
-    metrics = daily_metrics(eligible, wh.read(FX_RATES), days[0], days[-1])
+    metrics = daily_metrics(eligible_payments(wh.read_days(PAYMENTS, days)), wh.read(FX_RATES, days=days), days[0], days[-1])
     wh.replace_increment(MART, metrics)
     inc = wh.read_increment(MART)
     touched = distinct_days(inc.select(F.col("date_update").alias("day")))
@@ -175,7 +178,7 @@ def import_rates_day(wh: Warehouse, rate_feed: DataFrame, day: dt.date, *, stop_
 def import_day(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, day: dt.date) -> list[LoadReport]:
     """The daily import: both feeds for one day, with a report of each load."""
     run = Run(wh, f"import_day:{day}")
-    reports = load_both(run, feed, rate_feed, [day], report=True)
+    reports = load_both(run, feed, rate_feed, [day], report=True, latest=True)
     run.finish()
     return reports
 
@@ -189,7 +192,7 @@ def refresh_mart_day(wh: Warehouse, day: dt.date, *, stop_at=None) -> None:
 def daily_run(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, day: dt.date, *, stop_at=None) -> list[LoadReport]:
     """One scheduled day: import both feeds, then refresh the day's mart rows."""
     run = Run(wh, f"daily_run:{day}", stop_at)
-    reports = load_both(run, feed, rate_feed, [day])
+    reports = load_both(run, feed, rate_feed, [day], latest=True)
     refresh_mart(run, [day])
     run.finish()
     return reports
@@ -260,17 +263,17 @@ def corrected_rate_days(wh: Warehouse, rate_feed: DataFrame, base: int = BASE_CU
 
 
 def restate_rate_corrections(wh: Warehouse, rate_feed: DataFrame, *, stop_at=None) -> list[dt.date]:
-    wh.recover()
     return refresh_days(wh, None, rate_feed, corrected_rate_days(wh, rate_feed), "restate_rates", stop_at)
 
 
-def merge_whole_feed(wh: Warehouse, spec: TableSpec, feed: DataFrame) -> None:
+def merge_whole_feed(wh: Warehouse, spec: TableSpec, feed: DataFrame, latest: bool = False) -> None:
     """Upsert every valid line of a whole feed, all business days at once; any
-    conflicting key fails the job before writing."""
+    conflicting key fails the job before writing, or with ``latest``, the last
+    line delivered counts."""
     conformed = _conformer(spec)(feed)
     days = distinct_days(conformed, "business_day")  # also those with rejected lines only
     run = Run(wh, f"merge_all:{spec.name}")
-    load_feed(run, spec, feed, days, undated_once=True)
+    load_feed(run, spec, feed, days, undated_once=True, latest=latest)
     run.finish()
 
 

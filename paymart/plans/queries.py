@@ -299,8 +299,8 @@ def daily_run(spark, tables_dir, day: dt.date = DAY) -> DataFrame:
     return wh.read(MART)
 
 
-def rerun_day(spark, tables_dir, day: dt.date = DAY, stop_at: str = "payments:partial") -> DataFrame:
-    """A daily run stopped part way (by default while publishing payments),
+def rerun_day(spark, tables_dir, day: dt.date = DAY, stop_at: str = "payments:staged") -> DataFrame:
+    """A daily run stopped part way (by default before new payments take effect),
     then run again to completion."""
     wh = warehouse_from(spark, tables_dir, "rerun-day")
     feed, rates = payment_feed(spark, tables_dir), rate_feed(spark, tables_dir)
@@ -331,9 +331,9 @@ def backfill(spark, tables_dir, start: dt.date = RANGE_START, end: dt.date = RAN
 
 
 def backfill_resume(
-    spark, tables_dir, start: dt.date = RANGE_START, end: dt.date = RANGE_END, stop_at: str = "payments:partial"
+    spark, tables_dir, start: dt.date = RANGE_START, end: dt.date = RANGE_END, stop_at: str = "payments:staged"
 ) -> DataFrame:
-    """A backfill stopped part way (by default while publishing payments), then
+    """A backfill stopped part way (by default before new payments take effect), then
     started again over the same range."""
     wh = warehouse_from(spark, tables_dir, "backfill-resume")
     feed, rates = payment_feed(spark, tables_dir), rate_feed(spark, tables_dir)

@@ -1,10 +1,9 @@
 """Runs of jobs: their log, and the replacement of table days.
 
 A run that stopped, for whatever reason, is followed by a complete new one on
-the feeds given then.  That is safe because every write replaces its target
-and because a new run first completes a replacement that was cut short (see
-:meth:`paymart.sources.tables.Warehouse.recover`).  The log tells which days
-each step staged and published, and which days failed.  Plans that can only
+the feeds given then.  That is safe because every write replaces its target,
+all at once.  The log tells which days each step staged and published, and
+which days failed.  Plans that can only
 be made before the first write are kept in it until a run finishes.
 """
 
@@ -41,7 +40,6 @@ class Run:
         self.details: dict[str, dict] = {}
         slug = "".join(ch if ch.isalnum() else "_" for ch in job)
         self.stage_root = f"{shared_dir(wh.spark)}/paymart-staging/{slug}/{self.attempt}"
-        wh.recover()
 
     def plan_days(self, days) -> list[dt.date]:
         """Record the days a job is about to change, with those an unfinished run left over."""
@@ -66,20 +64,22 @@ class Run:
 
 
 def upsert_step(run: Run, spec, increment, touched_days) -> None:
-    """Stage the new content of the touched days, then publish it."""
+    """Write the new content of the touched days, then put it in place."""
     from paymart.operators.merge import upsert_rows
 
-    if not touched_days:
-        return
-    wh, step = run.wh, spec.name
-    stage_path = run.stage_path(step)
-    days = {"days": [d.isoformat() for d in touched_days]}
-    wh.stage(spec, upsert_rows(wh.read_days(spec, touched_days), increment, spec), stage_path)
+    if touched_days:
+        replace_step(run, spec, upsert_rows(run.wh.read_days(spec, touched_days), increment, spec), touched_days)
+
+
+def replace_step(run: Run, spec, rows, touched_days) -> None:
+    """Write ``rows`` as the new content of the touched days, then put it in place."""
+    step, days = spec.name, {"days": [d.isoformat() for d in touched_days]}
+    write = run.wh.write_days(spec, rows)
     run.mark(step, "staged", days)
     run.checkpoint_stop(f"{step}:staged")
-    half = touched_days[: len(touched_days) // 2] if run.stop_at == f"{step}:partial" else None
-    wh.publish(spec, stage_path, stop_after=half)
+    run.wh.publish(spec, write, touched_days)
     run.mark(step, "published", days)
+    run.checkpoint_stop(f"{step}:published")
 
 
 def distinct_days(df, column: str = "day") -> list[dt.date]:

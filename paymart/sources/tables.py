@@ -1,25 +1,14 @@
-"""Day-partitioned Parquet tables and their crash-safe replacement.
-
-Layout
-    ``<root>/<table>/<day_column>=YYYY-MM-DD/part-*.parquet`` — every merge
-    key contains the row's day, so an upsert rewrites only the days it
-    touches.  Within a day rows are spread over files by a hash of the
-    table's hash columns and sorted by its sort columns.
-
-Replacing days
-    New content of the touched days is first written to a staging folder
-    (a materialised copy, which also cuts the lineage back to the table being
-    replaced) and only then published into the table by Spark's dynamic
-    partition overwrite.  While that lasts, the table's publishing record
-    names the staged copy; every run first completes a replacement that was
-    cut short, so no job reads a half-replaced table.  Nothing else is carried
-    over from a stopped run: it is simply run again on the feeds given then.
-
-Side tables
-    ``<table>_inc`` holds the last increment (replaced on every run, also when
-    empty).  ``<table>_rej`` holds quarantined lines partitioned by load day;
-    a load day's partition is replaced, never appended to, so a rerun does
-    not duplicate them.
+"""The stored tables of one deployment.
+
+Every merge key contains the row's day, so tables are split by day and an upsert
+rewrites only the days it touches. Within a day rows are spread over files by a hash of
+the table's hash columns and sorted by its sort columns. Replaced days take effect all
+at once (see :mod:`paymart.sources.versions`); a run that stopped before that has
+changed nothing, and is simply run again on the feeds given then.
+
+``<table>_inc`` is an increment twin with its table's columns and layout: the last
+increment, replaced on every run, also when empty. ``<table>_rej`` holds quarantined
+lines by load day; a load day is replaced, so a rerun does not repeat its lines.
 """
 
 from __future__ import annotations
@@ -27,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from paymart.schemas import REJECTS_SCHEMA, TABLES, TableSpec
 from paymart.session import read_if_there
+from paymart.sources.versions import VersionedTable
 
 RUN_LOG_SCHEMA = StructType(
     [
@@ -72,57 +63,6 @@ def clustered(df: DataFrame, spec: TableSpec, buckets_per_day: int) -> DataFrame
     )
 
 
-def partition_days(spark: SparkSession, path: str, day_column: str) -> set[dt.date]:
-    """Days that have a partition folder under ``path`` (from the file listing)."""
-    found = read_if_there(lambda: spark.read.schema("_ string").parquet(path))
-    files = found.inputFiles() if found else []
-    prefix = f"{day_column}="
-    return {
-        dt.date.fromisoformat(part[len(prefix):])
-        for f in files
-        for part in f.split("/")
-        if part.startswith(prefix)
-    }
-
-
-def replace_day_partitions(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    day_column: str,
-    days: Iterable[dt.date],
-    sort_columns: Sequence[str] = (),
-) -> None:
-    """Make the given days of a day-partitioned table hold exactly ``rows``.
-
-    Days with rows are replaced in one dynamic overwrite; a day left with no
-    rows whose partition exists is emptied by a static overwrite of its
-    folder (a dynamic overwrite with no rows would leave it as it was).
-    ``rows`` must be materialised or independent of ``path``.
-    """
-    days = sorted(set(days))
-    if not days:
-        return
-    rows = rows.filter(F.col(day_column).isin(days))
-    with_rows = {r[0] for r in rows.select(day_column).distinct().collect()}
-    if with_rows:
-        (
-            rows.hint("rebalance", day_column)
-            .sortWithinPartitions(day_column, *sort_columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
-            .parquet(path)
-        )
-    existing = partition_days(spark, path, day_column)
-    empty_schema = StructType([f for f in rows.schema.fields if f.name != day_column])
-    for day in days:
-        if day not in with_rows and day in existing:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{path}/{day_column}={day.isoformat()}"
-            )
-
-
 class Warehouse:
     """Stored tables of one deployment, under one root folder."""
 
@@ -151,140 +91,102 @@ class Warehouse:
     def spec(self, name: str) -> TableSpec:
         return TABLES[name]
 
+    def table(self, name: str) -> VersionedTable:
+        """A stored table, an increment twin (``_inc``) or a table of rejected lines (``_rej``)."""
+        if name.endswith("_rej"):
+            return VersionedTable(self.spark, self.path(name), REJECTS_SCHEMA, "load_day")
+        spec = self.spec(name.removesuffix("_inc"))
+        return VersionedTable(self.spark, self.path(name), spec.stored_schema, spec.day_column)
+
     # ------------------------------------------------------------ lifecycle
     def exists(self, name: str) -> bool:
-        """Whether the table's folder exists; any other read error is raised."""
-        return read_if_there(lambda: self.spark.read.schema("_ string").parquet(self.path(name))) is not None
+        """Whether the table was created; a table that can't be read is an error."""
+        return self.table(name).exists()
 
     def init_tables(self, reset: bool = False) -> None:
         """Create every missing table and its increment twin empty; with
         ``reset``, empty them all (existing data is lost only when asked)."""
-        for spec in TABLES.values():
-            if spec.name in self.read_only:
-                continue
-            if reset or not self.exists(spec.name):
-                self._write_empty(spec.name, spec.stored_schema)
-            if reset or not self.exists(f"{spec.name}_inc"):
-                self.create_table_like(spec, f"{spec.name}_inc")
-
-    def create_table_like(self, spec: TableSpec, name: str) -> None:
-        """An empty table with ``spec``'s columns under ``name`` (increment twins)."""
-        self._write_empty(name, spec.schema)
-
-    def _write_empty(self, name: str, schema: StructType) -> None:
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+        names = [n for spec in TABLES.values() if spec.name not in self.read_only for n in (spec.name, f"{spec.name}_inc")]
+        for name in [n for n in names if reset or not self.exists(n)]:
+            self.table(name).create()
+
+    def describe(self) -> DataFrame:
+        """One row for each column of each table and twin: table_name, position, column_name, data_type, row_count."""
+        found = []
+        for name in [n for spec in TABLES.values() for n in (spec.name, f"{spec.name}_inc")]:
+            spec = self.spec(name.removesuffix("_inc"))
+            rows = self.read_increment(spec) if name.endswith("_inc") else self.read(spec)
+            columns = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+                       for i, f in enumerate(spec.schema.fields, 1)]
+            counted = rows.agg(F.count(F.lit(1)).alias("row_count"))
+            found.append(counted.select(F.lit(name).alias("table_name"), F.explode(F.array(*columns)).alias("of"), "row_count"))
+        return reduce(DataFrame.unionByName, found).select("table_name", "of.*", "row_count")
 
     def load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a whole table with ``rows`` in the clustered layout."""
-        (
-            clustered(rows.select(*spec.columns), spec, self.buckets_per_day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(spec.day_column)
-            .parquet(self.path(spec.name))
-        )
+        self.table(spec.name).replace(clustered(rows.select(*spec.columns), spec, self.buckets_per_day))
 
     # ---------------------------------------------------------------- reads
-    def read(self, spec: TableSpec, with_day: bool = False) -> DataFrame:
-        cols = list(spec.columns)
+    def read(self, spec: TableSpec, with_day: bool = False, days: Sequence[dt.date] | None = None) -> DataFrame:
+        """A table, or some days of it only."""
+        day = F.col(spec.day_column)
         if spec.name in self.read_only:
-            df = self.read_only[spec.name].select(*cols)
-            return df.withColumn(spec.day_column, spec.day_of()) if with_day and spec.day_source else df
-        path = self.path(spec.name)
-        if with_day and spec.day_column not in cols:
-            cols.append(spec.day_column)
-        stored = lambda: self.spark.read.schema(spec.stored_schema).option("basePath", path).parquet(path).select(*cols)
-        if spec.name not in self.base:
-            return stored()
-        days = sorted(partition_days(self.spark, path, spec.day_column))
-        rest = self.base[spec.name].withColumn(spec.day_column, spec.day_of()).select(*cols, spec.day_column)
-        rest = rest.filter(~F.col(spec.day_column).isin(days)).select(*cols) if days else rest.select(*cols)
-        return rest.unionByName(stored()) if days else rest
+            rows = self.read_only[spec.name].select(*spec.columns).withColumn(spec.day_column, spec.day_of())
+            rows = rows if days is None else rows.filter(day.isin(list(days)))
+        else:
+            table = self.table(spec.name)
+            rows = table.read(days)
+            if spec.name in self.base:
+                rest = self.base[spec.name].select(*spec.columns).withColumn(spec.day_column, spec.day_of())
+                stored = [dt.date.fromisoformat(part) for part in table.parts()]
+                rest = rest if days is None else rest.filter(day.isin(list(days)))
+                rest = rest.filter(~day.isin(stored)) if stored else rest
+                rows = rest.unionByName(rows) if stored else rest
+        return rows if with_day else rows.select(*spec.columns)
 
     def read_days(self, spec: TableSpec, days: Sequence[dt.date]) -> DataFrame:
-        """Rows of some days only; the filter prunes partitions."""
-        return self.read(spec, with_day=True).filter(F.col(spec.day_column).isin(list(days)))
+        """Rows of some days only, with their day."""
+        return self.read(spec, with_day=True, days=days)
 
     def read_increment(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.path(f"{spec.name}_inc"))
+        return self.table(f"{spec.name}_inc").read().select(*spec.columns)
 
     def read_rejects(self, name: str) -> DataFrame:
-        path = self.path(f"{name}_rej")
-        if not self.exists(f"{name}_rej"):
-            return self.spark.createDataFrame([], REJECTS_SCHEMA)
-        return (
-            self.spark.read.schema(REJECTS_SCHEMA).option("basePath", path).parquet(path)
-            .select(*[f.name for f in REJECTS_SCHEMA.fields])
-        )
+        return self.table(f"{name}_rej").read()
 
     # --------------------------------------------------------------- writes
     def replace_increment(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Static overwrite: an empty increment empties the table."""
-        rows.select(*spec.columns).write.mode("overwrite").parquet(self.path(f"{spec.name}_inc"))
-
-    def stage(self, spec: TableSpec, rows: DataFrame, stage_path: str) -> None:
-        """Write the new content of some days to ``stage_path`` (clustered)."""
-        (
-            clustered(rows.select(*spec.columns), spec, self.buckets_per_day)
-            .write.mode("overwrite")
-            .partitionBy(spec.day_column)
-            .parquet(stage_path)
-        )
-
-    def _publishing(self, name: str) -> str:
-        return self.path(f"_publishing/{name}")
+        """Replace the whole twin: an empty increment empties it."""
+        self.table(f"{spec.name}_inc").replace(clustered(rows.select(*spec.columns), spec, self.buckets_per_day))
 
-    def _record_publishing(self, name: str, stage_path: str | None) -> None:
-        """Note the staged copy that is being published, or that none is."""
-        self.spark.createDataFrame([(stage_path,)], "stage_path string").coalesce(1).write.mode("append").json(
-            f"{self._publishing(name)}/{dt.datetime.now():%Y%m%dT%H%M%S%f}"
-        )
+    def write_days(self, spec: TableSpec, rows: DataFrame) -> str:
+        """Store the new content of some days without showing it yet; returns the name of the write."""
+        return self.table(spec.name).write(clustered(rows.select(*spec.columns), spec, self.buckets_per_day))
 
-    def recover(self) -> None:
-        """Complete the replacement of table days that a stopped run began."""
-        for spec in TABLES.values():
-            path = self._publishing(spec.name)
-            notes = read_if_there(
-                lambda: self.spark.read.schema("stage_path string").option("recursiveFileLookup", "true")
-                .json(path).select("stage_path", "_metadata.file_path")
-            )
-            last = max(notes.collect(), key=lambda r: r["file_path"], default=None) if notes else None
-            if last and last["stage_path"]:
-                self.publish(spec, last["stage_path"])
-
-    def publish(self, spec: TableSpec, stage_path: str, stop_after: Sequence[dt.date] | None = None) -> None:
-        """Replace the table's days that the staged copy holds.
-
-        With ``stop_after``, replace only those days and stop there, as a
-        crash would (used to exercise restarts)."""
-        self._record_publishing(spec.name, stage_path)
-        self._replace(spec, stage_path, stop_after)
-        if stop_after is not None:
-            raise StopRequested(f"stopped while publishing {spec.name}")
-        self._record_publishing(spec.name, None)
-
-    def _replace(self, spec: TableSpec, stage_path: str, days: Sequence[dt.date] | None) -> None:
-        staged = (
-            self.spark.read.schema(spec.stored_schema)
-            .option("basePath", stage_path)
-            .parquet(stage_path)
-        )
-        if days is not None:
-            staged = staged.filter(F.col(spec.day_column).isin(list(days)))
-        (
-            staged.sortWithinPartitions(spec.day_column, *spec.sort_columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.day_column)
-            .parquet(self.path(spec.name))
-        )
+    def publish(self, spec: TableSpec, write: str, days: Iterable[dt.date]) -> None:
+        """Make the table's ``days`` hold exactly what a write stored."""
+        self.table(spec.name).publish(write, days)
 
     def replace_rejects(self, name: str, rows: DataFrame, days: Iterable[dt.date]) -> None:
         """Replace the quarantined lines of each load day in ``days``."""
-        rows = rows.select(*[f.name for f in REJECTS_SCHEMA.fields])
-        replace_day_partitions(
-            self.spark, self.path(f"{name}_rej"), rows, "load_day", days, ("source_file", "line_no")
-        )
+        lines = rows.hint("rebalance", "load_day").sortWithinPartitions("load_day", "source_file", "line_no")
+        self.table(f"{name}_rej").replace(lines, days)
+
+    # ------------------------------------------------------ withdrawn files
+    def _withdrawn(self) -> VersionedTable:
+        schema = StructType([StructField("withdrawal", StringType()), StructField("source_file", StringType()), StructField("received_at", TimestampNTZType())])
+        return VersionedTable(self.spark, self.path("withdrawn_files"), schema, "withdrawal")
+
+    def note_withdrawn(self, name: str, deliveries: DataFrame) -> None:
+        """Keep deliveries (source_file, received_at) of a file out of later imports."""
+        label = "".join(ch if ch.isalnum() else "_" for ch in name)
+        self._withdrawn().replace(deliveries.withColumn("withdrawal", F.lit(label)), [label])
+
+    def without_withdrawn(self, feed: DataFrame) -> DataFrame:
+        """A feed's lines but for those of withdrawn deliveries; a file delivered again counts again."""
+        if "received_at" not in feed.columns or not self._withdrawn().exists():
+            return feed
+        return feed.join(self._withdrawn().read().select("source_file", "received_at"), ["source_file", "received_at"], "left_anti").select(feed.columns)
 
     # -------------------------------------------------------------- run log
     def log_path(self) -> str:

@@ -32,7 +32,8 @@ from paymart.operators.metrics import daily_metrics, eligible_payments, global_m
 from paymart.plans.runs import Run, distinct_days, upsert_step
 from paymart.schemas import FEED_SCHEMA, FX_RATES, MART_SCHEMA, PAYMENTS, RATE_FEED_SCHEMA, TableSpec
 from paymart.session import materialize, read_if_there
-from paymart.sources.tables import Warehouse, partition_days, replace_day_partitions
+from paymart.sources.tables import Warehouse
+from paymart.sources.versions import VersionedTable
 
 STREAM_REJECT_COLUMNS = ["source_file", "line_no", "received_at", "business_day", "reasons", "raw_record"]
 
@@ -57,16 +58,6 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch
     )
 
 
-def latest_per_key(valid: DataFrame, spec: TableSpec, order: list[str]) -> DataFrame:
-    """One row per merge key: the values of the line that sorts last by ``order``."""
-    key = list(spec.merge_key)
-    values = spec.value_columns
-    picked = valid.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_v")
-    )
-    return picked.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*spec.columns)
-
-
 class FeedBatchLoader:
     """``foreachBatch`` handler: quarantine, pick latest lines, upsert."""
 
@@ -105,7 +96,7 @@ class FeedBatchLoader:
         touched = []
         if self.upsert:
             valid = lines.filter(F.size("reasons") == 0)
-            inc = materialize(latest_per_key(valid, self.spec, self.order), run.stage_path("increment"))
+            inc = materialize(V.latest_per_key(valid, self.spec, self.order), run.stage_path("increment"))
             touched = distinct_days(inc.select(self.spec.day_of().alias("day")))
             upsert_step(run, self.spec, inc, touched)
         if self.after_upsert is not None and touched:
@@ -133,7 +124,7 @@ def start_feed_stream(
 
 def payment_loader(wh: Warehouse, upsert: bool = True, after_upsert=None) -> FeedBatchLoader:
     """Transactions: the latest file wins, then the highest line number."""
-    return FeedBatchLoader(wh, PAYMENTS, "payments", ["received_at", "source_file", "line_no"], upsert, after_upsert)
+    return FeedBatchLoader(wh, PAYMENTS, "payments", V.LATEST, upsert, after_upsert)
 
 
 def rate_loader(wh: Warehouse) -> FeedBatchLoader:
@@ -177,27 +168,18 @@ class LiveMart:
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
-        self.path = wh.path("mart_live")
+        self.table = VersionedTable(wh.spark, wh.path("mart_live"), MART_SCHEMA, "date_update")
 
     def initialize(self) -> None:
-        rows = global_metrics(self.wh.read(PAYMENTS, with_day=True), self.wh.read(FX_RATES))
-        static = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        static.partitionBy("date_update").parquet(self.path)
+        self.table.replace(global_metrics(self.wh.read(PAYMENTS, with_day=True), self.wh.read(FX_RATES)))
 
     def refresh(self, days) -> None:
         days = sorted(set(days))
-        payments = self.wh.read(PAYMENTS, with_day=True)
-        eligible = eligible_payments(payments, days[0], days[-1]).filter(F.col("date_update").isin(days))
-        rows = materialize(daily_metrics(eligible, self.wh.read(FX_RATES), days[0], days[-1]))
-        replace_day_partitions(self.wh.spark, self.path, rows, "date_update", days, ("currency_from",))
+        eligible = eligible_payments(self.wh.read_days(PAYMENTS, days))
+        self.table.replace(daily_metrics(eligible, self.wh.read(FX_RATES, days=days), days[0], days[-1]), days)
 
     def read(self) -> DataFrame:
-        return (
-            self.wh.spark.read.schema(MART_SCHEMA)
-            .option("basePath", self.path)
-            .parquet(self.path)
-            .select(*[f.name for f in MART_SCHEMA.fields])
-        )
+        return self.table.read()
 
 
 # ------------------------------------------------------- watermarked metrics
@@ -221,7 +203,7 @@ class WatermarkedMetrics:
         self.lateness = allowed_lateness
         self.pending = wh.path("watermark_pending")
         self.clock_path = wh.path("watermark_clock")
-        self.out = wh.path("watermark_metrics")
+        self.out = VersionedTable(wh.spark, wh.path("watermark_metrics"), MART_SCHEMA, "date_update")
         self.emitted_path = wh.path("watermark_emitted")
 
     def _close_at(self) -> F.Column:
@@ -249,8 +231,10 @@ class WatermarkedMetrics:
             self._emit(clock)
 
     def _pending(self) -> DataFrame | None:
-        days = partition_days(self.wh.spark, self.pending, "business_day")
-        return self.wh.spark.read.option("basePath", self.pending).parquet(self.pending) if days else None
+        """On-time lines of all batches; None before the first."""
+        schema = "business_day date, batch_id long, received_at timestamp_ntz, source_file string, line_no long, "
+        schema += ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYMENTS.schema)
+        return read_if_there(lambda: self.wh.spark.read.schema(schema).option("basePath", self.pending).parquet(self.pending))
 
     def _emitted(self) -> set[dt.date]:
         stored = read_if_there(lambda: self.wh.spark.read.schema("day date").parquet(self.emitted_path))
@@ -260,17 +244,15 @@ class WatermarkedMetrics:
         pending = self._pending()
         if pending is None:
             return
-        # Days with pending lines, from the folder listing (no data scan).
-        present = partition_days(self.wh.spark, self.pending, "business_day")
+        present = set(distinct_days(pending, "business_day"))  # from the folders' names
         if clock is not None:
             present = {d for d in present if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) + self.lateness < clock}
         ready = sorted(present - self._emitted())
         if not ready:
             return
         lines = pending.filter(F.col("business_day").isin(ready))
-        kept = latest_per_key(lines, PAYMENTS, ["received_at", "source_file", "line_no"])
-        rows = materialize(global_metrics(kept, self.rates, ready[0], ready[-1]).filter(F.col("date_update").isin(ready)))
-        replace_day_partitions(self.wh.spark, self.out, rows, "date_update", ready, ("currency_from",))
+        kept = V.latest_per_key(lines, PAYMENTS, V.LATEST)
+        self.out.replace(global_metrics(kept, self.rates, ready[0], ready[-1]).filter(F.col("date_update").isin(ready)), ready)
         self.wh.spark.createDataFrame([(d,) for d in ready], "day date").write.mode("append").parquet(
             self.emitted_path
         )
@@ -280,11 +262,7 @@ class WatermarkedMetrics:
         self._emit(None)
 
     def read(self) -> DataFrame:
-        spark = self.wh.spark
-        stored = read_if_there(lambda: spark.read.schema(MART_SCHEMA).option("basePath", self.out).parquet(self.out))
-        if stored is None:
-            return spark.createDataFrame([], MART_SCHEMA)
-        return stored.select(*[f.name for f in MART_SCHEMA.fields])
+        return self.out.read()
 
 
 def start_watermarked_metrics(spark, handler: WatermarkedMetrics, landing_dir, checkpoint_dir) -> StreamingQuery:

@@ -122,7 +122,7 @@ def test_backfill_equals_daily_runs(spark, delivered, scratch):
     )
 
 
-@pytest.mark.parametrize("stop_at", ["payments:staged", "payments:partial", "fx_rates:increment", "mart_metrics:staged"])
+@pytest.mark.parametrize("stop_at", ["payments:staged", "payments:published", "fx_rates:increment", "mart_metrics:staged"])
 def test_backfill_resumes_after_stop(spark, delivered, scratch, stop_at):
     feed = read_batch_csv(spark, delivered, ["transactions_batch_1.csv"])
     rates = read_rates_csv(spark, delivered, ["currencies_history.csv"])

@@ -5,6 +5,7 @@ All lines are made up for the test.
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,7 @@ from paymart.operators import validate as V
 from paymart.plans import jobs
 from paymart.plans.dashboards import daily_currency_dashboard
 from paymart.schemas import FEED_SCHEMA, FX_RATES, MART, PAYMENTS, RATE_FEED_SCHEMA
-from paymart.sources import tables
+from paymart.sources import versions
 from paymart.sources.feeds import read_batch_csv
 from paymart.sources.tables import StopRequested, Warehouse
 from paymart.streaming import jobs as S
@@ -53,7 +54,7 @@ def test_read_error_does_not_empty_tables(spark, wh, monkeypatch):
         raise OSError("storage does not answer")
 
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "read_if_there", broken)
+        patch.setattr(versions, "read_if_there", broken)
         with pytest.raises(OSError):
             wh.init_tables()
     wh.init_tables()
@@ -71,10 +72,18 @@ def test_refused_run_does_not_bring_old_rows_back(spark, wh):
     assert [(r.lines_in_scope, r.unchanged, r.inserted) for r in loaded] == [(1, 1, 0), (1, 0, 1)]
 
 
-def test_payments_conflict_does_not_stop_rates(spark, wh):
+def test_latest_line_counts_in_a_daily_import(spark, wh):
+    lines = feed(spark, (1, "1", DAY), (1, "3", DAY), (1, "2", DAY))
+    loaded = jobs.import_day(wh, lines, rates(spark, ("420", "430", "2022-10-01", "2")), DAY)
+    assert wh.read(FX_RATES).count() == 1 and amounts(wh) == [2]
+    assert [(r.lines_in_scope, r.increment_rows) for r in loaded] == [(3, 1), (1, 1)]
+
+
+def test_rates_conflict_does_not_stop_payments(spark, wh):
+    clash = rates(spark, ("420", "430", "2022-10-01", "2"), ("420", "430", "2022-10-01", "3"))
     with pytest.raises(V.ConflictingRowsError):
-        jobs.import_day(wh, feed(spark, (1, "1", DAY), (1, "2", DAY)), rates(spark, ("420", "430", "2022-10-01", "2")), DAY)
-    assert wh.read(FX_RATES).count() == 1 and amounts(wh) == []
+        jobs.import_day(wh, feed(spark, (1, "1", DAY)), clash, DAY)
+    assert wh.read(FX_RATES).count() == 0 and amounts(wh) == [1]
 
 
 def test_strict_import_reports_rejects_before_conflicts(spark, wh):
@@ -82,12 +91,30 @@ def test_strict_import_reports_rejects_before_conflicts(spark, wh):
         jobs.import_transactions_day(wh, feed(spark, (1, "1", DAY), (1, "2", DAY), (2, "x", DAY)), DAY, strict=True)
 
 
-def test_next_run_completes_a_replacement_cut_short(spark, wh):
+def test_stopped_run_changes_nothing_whatever_the_clock_says(spark, wh, monkeypatch):
     with pytest.raises(StopRequested):
-        jobs.import_transactions_day(wh, feed(spark, (1, "100", DAY)), DAY, stop_at="payments:partial")
+        jobs.import_transactions_day(wh, feed(spark, (1, "100", DAY)), DAY, stop_at="payments:staged")
     assert amounts(wh) == []
-    jobs.import_transactions_day(wh, feed(spark, (2, "5", DAY)), DAY)
-    assert amounts(wh) == [5, 100]
+
+    clock = SimpleNamespace(now=lambda: dt.datetime.now() - dt.timedelta(hours=1))  # put back by an hour
+    for module in ("paymart.plans.runs", "paymart.sources.tables"):
+        monkeypatch.setattr(f"{module}.dt", SimpleNamespace(**vars(dt) | {"datetime": clock}))
+    jobs.import_transactions_day(wh, feed(spark, (1, "200", DAY)), DAY)
+    jobs.import_transactions_day(wh, feed(spark, (2, "5", DAY + dt.timedelta(days=1))), DAY + dt.timedelta(days=1))
+    assert amounts(wh) == [5, 200]
+
+
+def test_reader_sees_a_whole_version_during_a_replacement(spark, wh):
+    other = DAY + dt.timedelta(days=1)
+    jobs.merge_whole_feed(wh, PAYMENTS, feed(spark, (1, "1", DAY), (2, "2", other)))
+    before, version = wh.read(PAYMENTS), wh.table("payments").version()
+    write = wh.write_days(PAYMENTS, feed(spark, (1, "7", DAY), (2, "8", other)).transform(V.conform_payment_feed))
+    assert amounts(wh) == [1, 2]
+    wh.publish(PAYMENTS, write, [DAY, other])
+    assert amounts(wh) == [7, 8] and sorted(r["amount"] for r in before.collect()) == [1, 2]
+    wh.publish(PAYMENTS, wh.write_days(PAYMENTS, wh.read(PAYMENTS).limit(0)), [DAY])
+    assert amounts(wh) == [8]
+    assert sorted(r["amount"] for r in wh.table("payments").read(version=version).collect()) == [1, 2]
 
 
 def test_stopped_restatement_still_reaches_the_mart(spark, wh):
@@ -122,7 +149,7 @@ def test_import_writes_only_its_day(spark, scratch):
     jobs.merge_whole_feed(full, PAYMENTS, feed(spark, (1, "1", DAY), (2, "2", other)))
     over = Warehouse(spark, f"{scratch}/over", base={"payments": full.read(PAYMENTS)})
     jobs.import_transactions_day(over, feed(spark, (3, "3", DAY)), DAY)
-    assert tables.partition_days(spark, over.path("payments"), PAYMENTS.day_column) == {DAY}
+    assert set(over.table("payments").parts()) == {str(DAY)}
     assert amounts(over) == [1, 2, 3] and amounts(full) == [1, 2]
 
 
