@@ -225,6 +225,12 @@ def backfill(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, start: dt.dat
     return reports
 
 
+def build_warehouse(wh: Warehouse, feed: DataFrame, rate_feed: DataFrame, start: dt.date, end: dt.date) -> list[LoadReport]:
+    """Start from delivered feeds alone: create the tables, import every day and compute the mart."""
+    wh.init_tables()
+    return backfill(wh, feed, rate_feed, start, end)
+
+
 def refresh_days(
     wh: Warehouse, feed: DataFrame | None, rate_feed: DataFrame | None, days: Sequence[dt.date], job: str, stop_at=None
 ) -> list[dt.date]:
@@ -294,6 +300,7 @@ __all__ = [
     "backfill",
     "backfill_import",
     "backfill_mart",
+    "build_warehouse",
     "daily_run",
     "import_day",
     "import_rates_day",

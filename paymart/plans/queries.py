@@ -21,7 +21,9 @@ from paymart.functions.numeric import wall_clock_literal
 from paymart.operators import audit, metrics, reports
 from paymart.operators import validate as V
 from paymart.operators.merge import classify_changes, classify_rate_changes
-from paymart.plans import jobs
+from paymart.operators.active_accounts import refresh_summaries, rolling_active_accounts as rolling_accounts, summary_table
+from paymart.plans import corrections, jobs
+from paymart.plans.history import replay_deliveries
 from paymart.schemas import FX_RATES, MART, PAYMENTS, PAYMENT_FIELDS, RATE_FIELDS
 from paymart.session import materialize, new_run_dir
 from paymart.sources.feeds import read_feed_table, read_rate_feed_table
@@ -374,3 +376,47 @@ def cluster_payments_by_day(spark, tables_dir) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "cluster-payments"))
     wh.load(PAYMENTS, payments(spark, tables_dir))
     return wh.read(PAYMENTS, with_day=True)
+
+
+def init_tables(spark, tables_dir, reset: bool = False) -> DataFrame:
+    """Create what a warehouse with only payments and a mart lacks; returns all tables' columns and sizes."""
+    wh = Warehouse(spark, new_run_dir(spark, "init-tables"))
+    wh.load(PAYMENTS, payments(spark, tables_dir))
+    wh.load(MART, mart(spark, tables_dir))
+    wh.init_tables(reset)
+    return wh.describe()
+
+
+def mart_history(spark, tables_dir) -> DataFrame:
+    """Every version of each mart row while the deliveries are loaded one after another."""
+    wh = warehouse_from(spark, tables_dir, "mart-history")
+    return replay_deliveries(wh, payment_feed(spark, tables_dir), rate_feed(spark, tables_dir)).read()
+
+
+def withdraw_batch_file(spark, tables_dir, name: str = "transactions_batch_5.csv") -> DataFrame:
+    """Payments after all files were loaded and one of them was withdrawn."""
+    wh = warehouse_from(spark, tables_dir, "withdraw-file")
+    feed, before = payment_feed(spark, tables_dir), wh.table(PAYMENTS.name).version()
+    jobs.merge_whole_feed(wh, PAYMENTS, feed, latest=True)
+    corrections.withdraw_file(wh, feed, name, before)
+    return wh.read(PAYMENTS)
+
+
+def preview_batch_file(spark, tables_dir, name: str = "transactions_batch_9.csv") -> DataFrame:
+    """Metrics of the days that a file touches, before and after it would be loaded."""
+    return corrections.preview_file(payment_feed(spark, tables_dir), payments(spark, tables_dir), fx_rates(spark, tables_dir), name)
+
+
+def turnover_change_drivers(spark, tables_dir) -> DataFrame:
+    return reports.turnover_change_drivers(payments(spark, tables_dir), fx_rates(spark, tables_dir))
+
+
+def unrecovered_rejects(spark, tables_dir) -> DataFrame:
+    return reports.unrecovered_rejects(V.conform_payment_feed(payment_feed(spark, tables_dir)), payments(spark, tables_dir))
+
+
+def rolling_active_accounts(spark, tables_dir) -> DataFrame:
+    """Weekly and monthly active accounts, answered from stored daily summaries."""
+    wh = warehouse_from(spark, tables_dir, "active-accounts", writes=())
+    refresh_summaries(wh)
+    return rolling_accounts(summary_table(wh).read())

@@ -11,13 +11,16 @@ Two forms of a feed are supported:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paymart.schemas import FEED_SCHEMA, PAYMENT_FIELDS, RATE_FEED_SCHEMA, RATE_FIELDS
-from paymart.session import materialize
+from paymart.session import materialize, read_if_there
 
 
 class HeaderMismatchError(ValueError):
@@ -170,6 +173,11 @@ def read_rates_csv(spark: SparkSession, root: str, files: Sequence[str], multili
     return read_delimited(spark, root, files, RATE_FIELDS, multiline=multiline)
 
 
+def _landed(name: str) -> str:
+    """Folder of a landed file: any text can name a file, so a digest stands for it."""
+    return f"landed={hashlib.sha256(name.encode()).hexdigest()[:32]}"
+
+
 def land_csv(
     spark: SparkSession,
     root: str,
@@ -177,16 +185,36 @@ def land_csv(
     landing_dir: str,
     fields: Sequence[str] = PAYMENT_FIELDS,
     multiline: bool = True,
-) -> None:
-    """Add delivered CSV files to the landing folder of a stream.
-
-    Each becomes one Parquet file, in the order given, so that the stream loads
-    them in that order and each as a whole.  A file landed again is loaded again:
-    stored rows stay as they are, its rejected lines are kept a second time.
+    arrivals: Mapping[str, dt.datetime] | None = None,
+) -> list[str]:
+    """Add newly delivered CSV files to the landing folder that imports and streams read.
+
+    Each file becomes one Parquet file, in the order given, so its lines appear all at
+    once.  A file's folder is the note that it has landed: a further run leaves it out,
+    and one that follows a stopped run goes on with the next file.  If the header of any
+    new file is wrong, all such files are named and none is landed.  ``arrivals`` tells
+    when files arrived where their time stamps don't.  Returns the names of new files.
     """
-    for name in files:
-        lines = read_delimited(spark, root, [name], fields, multiline=multiline)
-        lines.repartition(1).write.mode("append").parquet(landing_dir)
+    stored = read_if_there(lambda: spark.read.schema("_ string").option("recursiveFileLookup", "true").parquet(landing_dir))
+    there = {part for file in (stored.inputFiles() if stored else []) for part in file.split("/") if part.startswith("landed=")}
+    new = [name for name in dict.fromkeys(files) if _landed(name) not in there]
+    if not new:
+        return []
+    lines = read_delimited(spark, root, new, fields, multiline=multiline)
+    if arrivals is not None:
+        known = spark.createDataFrame([(name, arrivals[name]) for name in new], "source_file string, received_at timestamp_ntz")
+        lines = lines.drop("received_at").join(known, "source_file").select(lines.columns)
+    lines = materialize(lines, label="new-lines")
+    for name in new:
+        one = lines.where(F.col("source_file") == F.lit(name)).coalesce(1).sortWithinPartitions("line_no")
+        one.write.mode("append").parquet(f"{landing_dir.rstrip('/')}/{_landed(name)}")
+    return new
+
+
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All landed transaction lines, with the text of those that the CSV reader found malformed."""
+    schema = StructType([*FEED_SCHEMA.fields, StructField("malformed_record", StringType())])
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:

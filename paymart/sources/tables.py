@@ -177,9 +177,9 @@ class Warehouse:
         schema = StructType([StructField("withdrawal", StringType()), StructField("source_file", StringType()), StructField("received_at", TimestampNTZType())])
         return VersionedTable(self.spark, self.path("withdrawn_files"), schema, "withdrawal")
 
-    def note_withdrawn(self, name: str, deliveries: DataFrame) -> None:
-        """Keep deliveries (source_file, received_at) of a file out of later imports."""
-        label = "".join(ch if ch.isalnum() else "_" for ch in name)
+    def note_withdrawn(self, deliveries: DataFrame) -> None:
+        """Keep deliveries (source_file, received_at) out of later imports."""
+        label = str(self._withdrawn().version() + 1)
         self._withdrawn().replace(deliveries.withColumn("withdrawal", F.lit(label)), [label])
 
     def without_withdrawn(self, feed: DataFrame) -> DataFrame:

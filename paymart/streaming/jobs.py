@@ -53,6 +53,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .option("maxFileAge", "365000d")
         .parquet(landing_dir)
     )
@@ -155,6 +156,36 @@ def read_stream_rejects(wh: Warehouse, name: str = "payments") -> DataFrame:
     return stored if stored is not None else spark.createDataFrame([], schema)
 
 
+# -------------------------------------------------------------- reject counts
+
+
+def reject_counts(wh: Warehouse) -> VersionedTable:
+    """The table that :func:`start_reject_counts` keeps: rejected lines per business day and reason."""
+    schema = "business_day date, reason string, lines long, last_received_at timestamp_ntz, batch long"
+    return VersionedTable(wh.spark, wh.path("rejects_by_day"), wh.spark.createDataFrame([], schema).schema, "batch")
+
+
+def start_reject_counts(spark, wh: Warehouse, landing_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Count rejected transaction lines per business day and reason as files land.
+
+    The counts are the stream's state, kept in its checkpoint for as long as it lives, so
+    a line counts toward its day however late it lands, and once even if the stream is
+    stopped.  After each file, the stored table is replaced by the new counts.
+    """
+    lines = V.conform_payment_feed(landed_stream(spark, landing_dir, FEED_SCHEMA)).where(F.size("reasons") > 0)
+    counts = lines.select("business_day", F.explode("reasons").alias("reason"), "received_at").groupBy("business_day", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("last_received_at")
+    )
+    table = reject_counts(wh)
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(lambda found, batch: table.replace(found.withColumn("batch", F.lit(batch).cast("long"))))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 # ------------------------------------------------------------------ live mart
 
 
