@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -42,6 +44,12 @@ def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
+def few_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A table of some rows known here, in one partition, made without Python workers."""
+    text = F.lit(json.dumps(rows, default=str))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+
+
 def materialize(df, path: str | None = None, label: str = "materialized"):
     """Write ``df`` as Parquet under the shared folder and read it back.
 

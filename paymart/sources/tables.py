@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from paymart.schemas import REJECTS_SCHEMA, TABLES, TableSpec
-from paymart.session import read_if_there
+from paymart.session import few_rows, read_if_there
 from paymart.sources.versions import VersionedTable
 
 RUN_LOG_SCHEMA = StructType(
@@ -135,10 +135,11 @@ class Warehouse:
             rows = rows if days is None else rows.filter(day.isin(list(days)))
         else:
             table = self.table(spec.name)
-            rows = table.read(days)
+            held = table.parts()
+            rows = table.read(days, held=held)
             if spec.name in self.base:
                 rest = self.base[spec.name].select(*spec.columns).withColumn(spec.day_column, spec.day_of())
-                stored = [dt.date.fromisoformat(part) for part in table.parts()]
+                stored = [dt.date.fromisoformat(part) for part in held]
                 rest = rest if days is None else rest.filter(day.isin(list(days)))
                 rest = rest.filter(~day.isin(stored)) if stored else rest
                 rows = rest.unionByName(rows) if stored else rest
@@ -204,7 +205,6 @@ class Warehouse:
         return df.filter(F.col("job") == F.lit(job))
 
     def mark(self, job: str, attempt: str, step: str, state: str, detail: dict | None = None) -> None:
-        row = (job, attempt, step, state, json.dumps(detail or {}, default=str), dt.datetime.now())
-        self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self._job_log(job)
-        )
+        row = {"job": job, "attempt": attempt, "step": step, "state": state, "detail": json.dumps(detail or {}, default=str), "at": dt.datetime.now()}
+        marks = few_rows(self.spark, [row], "job string, attempt string, step string, state string, detail string, at string")
+        marks.withColumn("at", F.col("at").cast("timestamp_ntz")).write.mode("append").json(self._job_log(job))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paymart.session import read_if_there
+from paymart.session import few_rows, read_if_there
 
 
 class VersionedTable:
@@ -53,14 +53,16 @@ class VersionedTable:
 
     def _commit(self, parts: dict[str, str | None]) -> None:
         # A row without part makes the file of an empty table, too.
-        rows = self.spark.createDataFrame([(None, None), *sorted(parts.items())], "part string, write string")
+        rows = few_rows(self.spark, [{"part": p, "write": w} for p, w in [(None, None), *sorted(parts.items())]], "part string, write string")
         name = f"{self.version() + 1:012d}-{uuid.uuid4().hex[:8]}"
-        rows.coalesce(1).write.json(f"{self.path}/_versions/{name}")
+        rows.write.json(f"{self.path}/_versions/{name}")
 
     # ---------------------------------------------------------------- reads
-    def read(self, parts: Iterable | None = None, version: int | None = None) -> DataFrame:
-        """The table, or some parts of it only; other parts are not even listed."""
-        held = self.parts(version)
+    def read(self, parts: Iterable | None = None, version: int | None = None, held: dict[str, str | None] | None = None) -> DataFrame:
+        """The table, or some parts of it only; other parts are not even listed.
+
+        ``held`` is what :meth:`parts` gave, if it was asked before."""
+        held = self.parts(version) if held is None else held
         if parts is not None:
             wanted = set(map(str, parts))
             held = {part: write for part, write in held.items() if part in wanted}
