@@ -50,14 +50,23 @@ def plain_collocations(rows, longest, least, top):
     return result
 
 
-@pytest.mark.parametrize("least, top", [(2, 2000), (3, 4)])
-def test_collocations(spark, least, top):
+@pytest.mark.parametrize("least, top, rows_sent", [(2, 2000, 1 << 22), (3, 4, 1 << 22), (2, 2000, 0), (3, 4, 0)])
+def test_collocations(spark, monkeypatch, least, top, rows_sent):
+    monkeypatch.setattr(collocations, "TABLE_ROWS", rows_sent)
     rows = [("ab"[i % 2], t, 1, "h") for i, t in enumerate(TEXTS * 2)] + [(None, TEXTS[4], 2, "h")] * 3
     docs = spark.createDataFrame(rows, "lang string, text string, count int, hash string").repartition(3)
     found = collocations.find_collocations(docs, 5, least, top)
     assert set(map(tuple, found.collect())) == plain_collocations([r[:2] for r in rows], 5, least, top)
 
 
+def test_wrong_counts_are_noticed(spark):
+    docs = spark.createDataFrame([("a", "x y x y z")], "lang string, text string")
+    powers = (collocations.Powers(3), collocations.Powers(5))
+    for a, right in ((2, True), (3, False)):
+        found = spark.createDataFrame([("a", "x y", a, 2, 2, 1)], "lang string, phrase string, a long, l long, r long, cut int")
+        assert collocations._as_counted(docs, found, 5, powers) == right
+
+
 def test_phrases_with_clashing_hashes_are_told_apart():
     words = collocations.Words([t.encode() for t in TEXTS if t], (collocations.Powers(3), collocations.Powers(5)))
     known = lambda hashes: np.ones(len(hashes), bool)
