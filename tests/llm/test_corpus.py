@@ -5,7 +5,6 @@ All texts are made up for the test, personal data included.
 
 import io
 import itertools
-import os
 import re
 import zlib
 from collections import Counter, defaultdict
