@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paymart.schemas import FEED_SCHEMA, PAYMENT_FIELDS, RATE_FEED_SCHEMA, RATE_FIELDS
 from paymart.session import materialize, read_if_there
+from paymart.sources.records import read_records
 
 
 class HeaderMismatchError(ValueError):
@@ -63,8 +64,8 @@ def read_delimited(
     order, so a record's number is the count of records in the file's earlier
     splits plus its position in its split.  The per-split counts are one row
     per split (a small table), summed with a window per file.  With
-    ``multiline`` (quoted fields may hold line breaks) a file is one split;
-    without it large files are split and read by many tasks.
+    ``multiline``, quoted fields may hold line breaks, and records are told
+    apart by ``read_records``.  Large files are read by many tasks either way.
 
     The parsed records are landed once as Parquet (``landing_dir``, by
     default a new folder under the shared folder), so the text is parsed a
@@ -75,23 +76,30 @@ def read_delimited(
     root = root.rstrip("/")
     paths = [f"{root}/{f}" for f in files]
     positional = ", ".join(f"_c{i} string" for i in range(n))
-    raw = (
-        spark.read.schema(f"{positional}, _corrupt_record string")
-        .option("header", "false")
-        .option("multiLine", "true" if multiline else "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .csv(paths)
-        .select(
+    schema = f"{positional}, _corrupt_record string"
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt_record",
+    }
+    if multiline:
+        raw = read_records(spark, paths).select(
+            F.from_csv("value", schema, options).alias("_record"),
+            F.col("path").alias("_path"),
+            F.lit(0).cast("long").alias("_split"),
+            "received_at",
+            F.col("number").alias("_rid"),
+        )
+        raw = raw.select("_record.*", "_path", "_split", "received_at", "_rid")
+    else:
+        raw = spark.read.schema(schema).options(header="false", **options).csv(paths).select(
             "*",
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.monotonically_increasing_id().alias("_rid"),
         )
-    )
     raw = materialize(raw, landing_dir, label="landed-csv")
     cols = [f"_c{i}" for i in range(n)]
     splits = raw.groupBy("_path", "_split").agg(

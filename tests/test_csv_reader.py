@@ -3,6 +3,8 @@
 File contents are made up for the test.
 """
 
+import csv
+import io
 import os
 
 import pytest
@@ -17,7 +19,7 @@ def _write(root, name, text):
     local = root[len("file:"):] if root.startswith("file:") else root
     path = os.path.join(local, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
+    with open(path, "w", newline="") as fh:
         fh.write(text)
 
 
@@ -66,6 +68,35 @@ def test_split_files_are_numbered_across_splits(spark, scratch):
     assert all(r["c"] == str(r["line_no"]) and r["a"] == str(2 * r["line_no"]) for r in rows)
 
 
+def _read_in_splits(spark, root, name, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        rows = read_delimited(spark, root, [name], FIELDS).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    return sorted((r["line_no"], r["a"], r["b"], r["c"], r["malformed_record"]) for r in rows)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_line_breaks_in_fields_across_splits(spark, scratch, end):
+    """Splits of a few dozen bytes begin in, before and after quoted fields of all kinds."""
+    odd = ["plain", "two\nlines", '"', 'a "b"\n\n,c', "\n", '"\n"', "x,y", "five\n\n\n\nlines, and more text to fill a split\n"]
+    rows = [(str(i), odd[i % len(odd)], odd[i * i % 7]) for i in range(300)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([FIELDS, *rows])
+    _write(scratch, "breaks.csv", text.getvalue().replace("\n", end))
+    assert _read_in_splits(spark, scratch, "breaks.csv", "700b") == [(i + 2, *row, None) for i, row in enumerate(rows)]
+
+
+def test_stray_quotes_do_not_open_fields(spark, scratch):
+    lines = ['5" pipe,1,2', "", 'x,"y" z,3', '"p\nq",7" and 8",4', "k,l,m"] * 20
+    _write(scratch, "stray.csv", "a,b,c\n" + "\n".join(lines) + "\n")
+    got = _read_in_splits(spark, scratch, "stray.csv", "100b")
+    assert [row[0] for row in got] == list(range(2, 82))
+    assert [row[1] for row in got] == ['5" pipe', "x", "p\nq", "k"] * 20
+    assert got[2][2:] == ('7" and 8"', "4", None)
+
+
 def test_union_feeds_aligns_by_name(spark):
     from paymart.sources.feeds import union_feeds
 
