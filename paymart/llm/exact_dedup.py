@@ -21,23 +21,17 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _register(arrivals: DataFrame, run_dir: str) -> DataFrame:
-    """Stream stored arrivals through disk-backed state: one entry for each digest.
+def _register(seen: DataFrame, state_dir: str, updates_dir: str) -> DataFrame:
+    """Run a streaming aggregation over what has newly arrived, and return the changed entries.
 
-    The state holds the digest, the largest document id with the file that has
-    its text, and the number of documents seen. It lives in the shared folder,
-    so a lost executor's part is reloaded elsewhere.
+    Its keyed state lives on disk, is never dropped, and is saved in the shared
+    folder, so a lost executor's part is reloaded elsewhere. An entry may be
+    returned several times, once for each batch that changed it.
     """
-    spark = arrivals.sparkSession
-    seen = (
-        spark.readStream.schema(arrivals.schema)
-        .parquet(f"{run_dir}/arrivals")
-        .groupBy("digest")
-        .agg(F.max(F.struct("doc_id", "content_file")).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
-    )
+    spark = seen.sparkSession
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run_dir}/register/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
 
     before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
     for key, value in STATE_SETTINGS.items():
@@ -45,7 +39,7 @@ def _register(arrivals: DataFrame, run_dir: str) -> DataFrame:
     try:
         stream = (
             seen.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run_dir}/state")
+            .option("checkpointLocation", state_dir)
             .trigger(availableNow=True)
             .foreachBatch(save)
             .start()
@@ -54,8 +48,19 @@ def _register(arrivals: DataFrame, run_dir: str) -> DataFrame:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    return spark.read.schema(seen.schema).parquet(updates_dir)
+
+
+def _group_arrivals(arrivals: DataFrame, run_dir: str) -> DataFrame:
+    """One entry for each digest: the largest document id with the file that has its text, and the number of documents."""
+    seen = (
+        arrivals.sparkSession.readStream.schema(arrivals.schema)
+        .parquet(f"{run_dir}/arrivals")
+        .groupBy("digest")
+        .agg(F.max(F.struct("doc_id", "content_file")).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
+    )
+    updates = _register(seen, f"{run_dir}/state", f"{run_dir}/register")
     # Both values only grow from batch to batch, so the last state is the largest.
-    updates = spark.read.schema(seen.schema).parquet(f"{run_dir}/register")
     return updates.groupBy("digest").agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
 
 
@@ -87,7 +92,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
             "digest", F.struct("doc_id", "content_file").alias("keeper"), F.lit(0).cast("long").alias("group_size")
         )
     else:
-        groups = materialize(_register(arrivals, run_dir), f"{run_dir}/groups")
+        groups = materialize(_group_arrivals(arrivals, run_dir), f"{run_dir}/groups")
 
     # Full bytes are compared by grouping on them; copies shrink to a row per task before the shuffle.
     hits = materialize(groups.where("group_size > 1").select("digest"), f"{run_dir}/hits")
@@ -117,3 +122,66 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
         result = result.join(clashes.select("digest"), "digest", "left_anti").select(split.columns).union(split)
     kept = F.col("keep_id").isNull() | F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False))
     return result.withColumn("kept", kept)
+
+
+def find_known(
+    docs: DataFrame, register_dir: str, delivery: int, digest: Callable[[Column], Column] = sha256
+) -> DataFrame:
+    """Find the documents of a new delivery whose texts an earlier delivery had.
+
+    ``register_dir`` is a folder that lasts from call to call. It holds the texts
+    of all deliveries, and a keyed state that retains for each digest the first
+    delivery with it, a document there and the file with its text. Only files that
+    the state names are read again, to compare full texts. Texts count as equal as
+    for ``find_copies``, which finds the copies within a delivery. Of different texts
+    that share a digest, only the first delivered is known; none is taken for another.
+
+    Deliveries have rising numbers, and one call at a time uses a folder. A
+    delivery that is given again, say after a stopped run, isn't compared with itself.
+
+    Returns a row for each row of ``docs`` with a known text: doc_id, text_key,
+    keep_id (the largest id with that text in its first delivery, or null) and
+    keep_delivery. An empty table gives no rows.
+    """
+    spark = docs.sparkSession
+    run_dir = new_run_dir(spark, "known")
+    text = lower_ascii(text_or_empty())
+    new = docs.select(
+        "doc_id", text_key().alias("text_key"), digest(text).alias("digest"), text.alias("text"),
+        F.lit(delivery).cast("long").alias("delivery"),
+    )
+    new = materialize(new, f"{run_dir}/new")
+    result = new.select("doc_id", "text_key", F.col("doc_id").alias("keep_id"), F.col("delivery").alias("keep_delivery"))
+    if new.isEmpty():
+        return result
+    texts_dir = f"{register_dir.rstrip('/')}/texts"
+    new.write.mode("append").parquet(texts_dir)
+
+    age = (-F.col("delivery")).alias("age")
+    first = F.max(F.struct(age, "doc_id", "content_file")).alias("first")
+    arrived = spark.readStream.schema(new.schema).parquet(texts_dir)
+    arrived = arrived.select("digest", "delivery", "doc_id", F.col("_metadata.file_path").alias("content_file"))
+    updates = _register(arrived.groupBy("digest").agg(first), f"{register_dir.rstrip('/')}/state", f"{run_dir}/updates")
+    hits = updates.where(F.col("first.age") > -delivery).select("digest", F.col("first.content_file").alias("file"))
+    hits = materialize(hits.distinct(), f"{run_dir}/hits")
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))  # "+" stands for itself in a path
+    files = [row["file"] for row in hits.select(path.alias("file")).distinct().collect()]  # names of files, not of texts
+    if not files:
+        return result.where("false")
+
+    digests = small_or_shuffled(materialize(hits.select("digest").distinct(), f"{run_dir}/digests"))
+    known = (
+        spark.read.schema(new.schema).parquet(*files)
+        .where(F.col("delivery") < delivery)
+        .join(digests, "digest", "left_semi")
+        .groupBy("digest", "text")
+        .agg(F.max(F.struct(age, "doc_id")).alias("keeper"))
+    )
+    # Copies shrink to one row of each text before texts are compared.
+    texts = new.join(digests, "digest", "left_semi").select("digest", "text").distinct()
+    same = texts.join(known, ["digest", "text"]).select(
+        "digest", F.xxhash64("text").alias("own_key"), F.col("keeper.doc_id").alias("keep_id"),
+        (-F.col("keeper.age")).alias("keep_delivery"),
+    )
+    same = small_or_shuffled(materialize(same, f"{run_dir}/same"))
+    return new.withColumn("own_key", F.xxhash64("text")).join(same, ["digest", "own_key"]).select(result.columns)

@@ -88,6 +88,27 @@ def test_copies(docs, rows, digest):
     assert Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in found) == wanted
 
 
+def test_copies_of_earlier_deliveries(spark, docs, tmp_path):
+    def known(delivered, number, **options):
+        found = exact_dedup.find_known(delivered, f"file:{tmp_path}/a + b{len(options)}", number, **options).collect()
+        return Counter((r["doc_id"], r["keep_id"], r["keep_delivery"]) for r in found)
+
+    def delivery(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    assert known(docs, 1) == {}
+    assert known(docs.where("false"), 2) == {}
+    second = delivery((50, "ONE"), (50, "ONE"), (51, None), (52, "new"), (None, "new"), (53, "É é ß 日本"), (54, LONG))
+    wanted = {(50, 3, 1): 2, (51, 1, 1): 1, (54, 5, 1): 1}
+    assert known(second, 3) == wanted
+    assert known(second, 3) == wanted  # given again after a stop
+    assert known(delivery((1, "New"), (2, "one"), (3, "newer")), 4) == {(1, 52, 3): 1, (2, 3, 1): 1}
+
+    by_length = {"digest": lambda text: F.char_length(text).cast("string")}
+    assert known(delivery((1, "one")), 1, **by_length) == {}
+    assert known(delivery((2, "new"), (3, "One")), 2, **by_length) == {(3, 1, 1): 1}
+
+
 def test_quality_measures(docs, rows):
     wanted = Counter()
     for doc_id, text in rows:
