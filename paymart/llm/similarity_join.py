@@ -2,14 +2,15 @@
 
 Equal sets are one node. Each node's n-grams are ordered rare first, and two similar
 sets must share one of the first few. Nodes that do, and that pass the filters on
-length, position and parts, form families; within a family every pair is compared
-once, with whole sets. Large groups of near copies thus yield rows in proportion to
-their members, not to their pairs.
+length, position and parts, form families, whose whole sets are then compared. Blocks
+of a large family share some members, which tie near copies together; only members
+that stay loose are compared with all others. Large groups of near copies thus yield
+rows in proportion to their members, not to their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,10 @@ from paymart.session import materialize
 
 #: N-gram frequencies are summed over so many hash buckets. Any order finds all links; a rare-first one compares less.
 BUCKETS = 1 << 20
-#: Members of a list or family that one task compares; larger ones are dealt out as pairs of blocks.
+#: Members of a list or family that are compared at once; larger ones are dealt out in blocks.
 BLOCK = 1024
+#: About so many members of a larger list or family stand in each of its blocks.
+SHARED = 32
 #: Parts of the hash range that the suffix filter counts n-grams in.
 PARTS = 64
 
@@ -77,16 +80,6 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return materialize(found.withColumn("doc_id", F.col("doc_id").cast("long")), label="shingles")
 
 
-def _in_blocks(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """Sort rows into groups by key; a key of over BLOCK rows (column ``size``) becomes groups for all pairs of its blocks."""
-    n_blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64(member), n_blocks)
-    pair = F.struct(F.least(own, F.col("other")).alias("i"), F.greatest(own, F.col("other")).alias("j"))
-    groups = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
-    groups = groups.withColumn("group", F.xxhash64(key, pair["i"], pair["j"])).drop("other", "size")
-    return groups.repartition("group").sortWithinPartitions("group", key)
-
-
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
     """The columns of each group of neighbouring rows, also where it spans batches."""
     held: pd.DataFrame | None = None
@@ -103,7 +96,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         yield {c: held[c].to_numpy() for c in held}
 
 
-def _stars(nodes: np.ndarray, near: callable) -> Iterator[tuple[int, int]]:
+def _stars(nodes: np.ndarray, near: Callable) -> Iterator[tuple[int, int]]:
     """Link each member of a group to the first of its component. ``near(k, rest)`` tells which of the rest are linked to k."""
     waiting = np.arange(len(nodes))
     while len(waiting):
@@ -116,60 +109,102 @@ def _stars(nodes: np.ndarray, near: callable) -> Iterator[tuple[int, int]]:
             waiting = waiting[~linked]
 
 
+def _compare(rows: DataFrame, key: str, wide: DataFrame | None, compare: Callable) -> DataFrame:
+    """Links (key, a, b) within each group of rows: stars, rooted at shared members where there are any."""
+    rows = rows if wide is None else rows.join(wide, "node")
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[int, int, int]] = []
+        for run in _runs(batches):
+            found.extend((run[key][0], a, b) for a, b in _stars(run["node"], compare(run)))
+            if len(found) > 50_000:
+                yield pd.DataFrame(found, columns=[key, "a", "b"])
+                found = []
+        yield pd.DataFrame(found, columns=[key, "a", "b"], dtype="int64")
+
+    groups = rows.repartition("group").sortWithinPartitions("group", F.desc("shared"), "node")
+    return groups.mapInPandas(find, f"{key} long, a long, b long")
+
+
+def _link_members(rows: DataFrame, key: str, compare: Callable, wide: DataFrame | None = None) -> DataFrame:
+    """Links (a, b) that join all linked rows of each key, directly or through others.
+
+    ``rows`` are stored and have key, node and size (how many rows the key has); columns
+    of ``wide`` are added by node. ``compare`` takes the columns of a group of rows and
+    returns a function of a row and others that tells which of them are linked to it.
+
+    A key of over BLOCK rows is compared in blocks that share some members. Rows that
+    these tie to the largest star need no comparison with each other. Rows left over
+    are compared with all others, as pairs of blocks.
+    """
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1).cast("long"))
+    place = lambda n: F.pmod(F.xxhash64("node"), n)
+    to = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    n_blocks = blocks(F.col("size"))
+    shared = (n_blocks > 1) & (F.pmod(F.hash("node"), F.col("size")) < SHARED)
+    dealt = rows.withColumn("shared", shared).withColumn("block", F.explode(F.when(shared, to(n_blocks)).otherwise(F.array(place(n_blocks)))))
+    links = materialize(_compare(dealt.withColumn("group", F.xxhash64(key, "block")).drop("block", "size"), key, wide, compare), label="links")
+    large = rows.where(F.col("size") > BLOCK)
+    if large.isEmpty():
+        return links.select("a", "b")
+
+    stars = links.join(large.select(key).distinct(), key, "left_semi").groupBy(key, "a").agg(F.count(F.lit(1)).alias("n"))
+    largest = materialize(stars.groupBy(key).agg(F.max_by("a", F.struct("n", "a")).alias("a")), label="stars")
+    tied = links.join(largest, [key, "a"], "left_semi").select(key, F.col("b").alias("node")).union(largest)
+    loose = materialize(large.select(key, "node").join(tied, [key, "node"], "left_anti").withColumn("loose", F.lit(True)), label="loose")
+    if loose.isEmpty():
+        return links.select("a", "b")
+
+    open_keys = loose.groupBy(key).agg(F.count(F.lit(1)).alias("n_loose"))
+    rest = large.join(open_keys, key).join(loose, [key, "node"], "left").withColumn("loose", F.col("loose").isNotNull())
+    # Blocks of loose rows come first; each is paired with every block, so tied rows meet loose ones only.
+    n_loose, n_tied = blocks(F.col("n_loose")), blocks(F.col("size") - F.col("n_loose"))
+    own = F.when(F.col("loose"), place(n_loose)).otherwise(n_loose + place(n_tied))
+    rest = rest.withColumn("own", own).withColumn("other", F.explode(to(F.when(F.col("loose"), n_loose + n_tied).otherwise(n_loose))))
+    rest = rest.withColumn("group", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))).withColumn("shared", F.lit(False))
+    more = _compare(rest.drop("own", "other", "loose", "n_loose", "size"), key, wide, compare)
+    return links.union(more).select("a", "b")
+
+
 def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes that share a prefix n-gram and pass the filters, thinned to stars in each list."""
     postings = nodes.where(F.size("prefix") > 0).select("node", "n_shingles", F.posexplode("prefix").alias("at", "gram"))
     sizes = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(postings.join(sizes, "gram"), label="postings")
-    shared = _in_blocks(shared.join(nodes.select("node", "parts"), "node"), "gram", "node")
 
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
-        for run in _runs(batches):
-            n, at = run["n_shingles"], run["at"]
-            parts = np.frombuffer(b"".join(run["parts"]), "u1").reshape(-1, PARTS).astype(np.int16)
+    def compare(run: dict[str, np.ndarray]) -> Callable:
+        n, at = run["n_shingles"], run["at"]
+        parts = np.frombuffer(b"".join(run["parts"]), "u1").reshape(-1, PARTS).astype(np.int16)
 
-            def near(k: int, rest: np.ndarray) -> np.ndarray:
-                both = n[k] + n[rest]
-                least = -(-percent * both // (100 + percent))  # common n-grams that similar sets of these sizes have
-                in_place = np.minimum(n[k] - at[k], n[rest] - at[rest]) >= least
-                apart = np.abs(parts[rest] - parts[k]).sum(1)
-                return in_place & (apart <= both - 2 * least)
+        def near(k: int, rest: np.ndarray) -> np.ndarray:
+            both = n[k] + n[rest]
+            least = -(-percent * both // (100 + percent))  # common n-grams that similar sets of these sizes have
+            in_place = np.minimum(n[k] - at[k], n[rest] - at[rest]) >= least
+            apart = np.abs(parts[rest] - parts[k]).sum(1)
+            return in_place & (apart <= both - 2 * least)
 
-            found.extend(_stars(run["node"], near))
-            if len(found) > 50_000:
-                yield pd.DataFrame(found, columns=["a", "b"])
-                found = []
-        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return near
 
-    return shared.select("group", "node", "n_shingles", "at", "parts").mapInPandas(link, "a long, b long").distinct()
+    return _link_members(shared, "gram", compare, nodes.select("node", "parts")).distinct()
 
 
 def _true_links(docs: DataFrame, nodes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the whole sets of each family's members; linked ones form stars."""
-    members = materialize(
-        nodes.select("node", "doc_id", "text_key").join(families.withColumnRenamed("root", "family"), "node"), label="families"
-    )
+    families = families.withColumnRenamed("root", "family")
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    members = materialize(nodes.select("node", "doc_id", "text_key").join(families.join(sizes, "family"), "node"), label="families")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({
-                "node": batch["node"], "family": batch["family"], "grams": [shingles(t, words).tobytes() for t in batch["text"]]
-            })
+            yield batch.drop(columns="text").assign(grams=[shingles(t, words).tobytes() for t in batch["text"]])
 
-    texts = join_decision(docs.select("doc_id", "text"), members, "inner").select("node", "family", "text")
-    whole = materialize(texts.mapInPandas(sets, "node long, family long, grams binary"), label="sets")
-    sizes = whole.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
-        for run in _runs(batches):
-            linked = similar([np.frombuffer(g, np.uint64) for g in run["grams"]], percent)
-            found.extend(_stars(run["node"], lambda k, rest: linked[k, rest]))
-        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    def compare(run: dict[str, np.ndarray]) -> Callable:
+        linked = similar([np.frombuffer(g, np.uint64) for g in run["grams"]], percent)
+        return lambda k, rest: linked[k, rest]
 
-    groups = _in_blocks(whole.join(sizes, "family"), "family", "node").select("group", "node", "grams")
-    return groups.mapInPandas(compare, "a long, b long")
+    texts = join_decision(docs.select("doc_id", "text"), members, "inner").select("node", "family", "size", "text")
+    whole = materialize(texts.mapInPandas(sets, "node long, family long, size long, grams binary"), label="sets")
+    return _link_members(whole, "family", compare)
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -230,9 +230,10 @@ def grams(text, n):
     return frozenset(tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("block", [similarity_join.BLOCK, 4])
-def test_similar_documents(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, shared", [(similarity_join.BLOCK, similarity_join.SHARED), (4, 2), (4, 0)])
+def test_similar_documents(spark, monkeypatch, block, shared):
     monkeypatch.setattr(similarity_join, "BLOCK", block)
+    monkeypatch.setattr(similarity_join, "SHARED", shared)
     texts = [None, "", "a b", "A  b", "a b c", *NEAR, " ".join(BASE), LONG, LONG + " end"]
     texts += [" ".join([*BASE[:k], *(["new"] * (k % 9)), *BASE[k:]]) for k in range(3, 57, 3)]
     sets = [grams(t, 3) for t in texts]
@@ -255,6 +256,24 @@ def test_small_sets_link_to_those_with_one_more(spark, percent, size):
     assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
 
 
+@pytest.mark.parametrize("strangers", [0, 3])
+def test_work_for_a_large_family_grows_with_its_members(spark, monkeypatch, strangers):
+    monkeypatch.setattr(similarity_join, "BLOCK", 20)
+    monkeypatch.setattr(similarity_join, "SHARED", 4)
+    size, compared = 1000, spark.sparkContext.accumulator(0)
+
+    def compare(run):
+        compared.add(len(run["node"]))
+        kind = run["node"] < strangers  # the first ones are linked to each other only
+        return lambda k, rest: kind[rest] == kind[k]
+
+    rows = spark.range(size).select(F.lit(7).cast("long").alias("key"), F.col("id").alias("node"), F.lit(size).alias("size"))
+    links = similarity_join._link_members(rows, "key", compare)
+    found = Counter(r["root"] for r in components.connected_components(links).collect())
+    assert sorted(found.values()) == [n for n in (strangers, size - strangers) if n]
+    assert compared.value < 4 * size  # all pairs of blocks would hold 50 times as many rows
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 102), (102, 101), (5, 5)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
