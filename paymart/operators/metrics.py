@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.numeric import ratio_half_away, round_half_away, wall_clock_literal
@@ -48,6 +48,11 @@ def _day_bounds(df: DataFrame, ts_col: str, start: dt.date | None, end: dt.date
     return conds
 
 
+def counts_toward_mart(status: str = DONE_STATUS) -> Column:
+    """Whether a stored transaction counts: completed, between two positive accounts."""
+    return (F.col("status") == F.lit(status)) & (F.col("account_number_from") > 0) & (F.col("account_number_to") > 0)
+
+
 def eligible_payments(
     payments: DataFrame,
     start: dt.date | None = None,
@@ -57,14 +62,8 @@ def eligible_payments(
     """Stored transactions that count toward the mart, narrowed to day,
     currency, sender and amount.  ``start``/``end`` bound the days
     (inclusive); both None means every day.  Status matches exactly."""
-    conds = [
-        F.col("status") == F.lit(status),
-        F.col("account_number_from") > 0,
-        F.col("account_number_to") > 0,
-    ]
-    conds += _day_bounds(payments, "transaction_dt", start, end, "transaction_date")
-    cond = conds[0]
-    for c in conds[1:]:
+    cond = counts_toward_mart(status)
+    for c in _day_bounds(payments, "transaction_dt", start, end, "transaction_date"):
         cond = cond & c
     return payments.filter(cond).select(
         F.col("transaction_dt").cast("date").alias("date_update"),
@@ -231,14 +230,3 @@ def approx_active_accounts(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("date_update", "currency_from")
         .agg(F.approx_count_distinct("account_number_from", rsd).cast("double").alias("accounts_estimate"))
     )
-
-
-def approx_range_active_accounts(
-    payments: DataFrame, start: dt.date, end: dt.date, rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per currency over a range."""
-    return (
-        eligible_payments(payments, start, end)
-        .groupBy("currency_from")
-        .agg(F.approx_count_distinct("account_number_from", rsd).cast("double").alias("accounts_estimate"))
-    )

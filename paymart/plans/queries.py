@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from paymart.functions.numeric import wall_clock_literal
 
-from paymart.operators import audit, metrics, reports
+from paymart.operators import accounts, audit, metrics, reports
 from paymart.operators import validate as V
 from paymart.operators.merge import classify_changes, classify_rate_changes
-from paymart.operators.active_accounts import refresh_summaries, rolling_active_accounts as rolling_accounts, summary_table
+from paymart.operators.active_accounts import accounts_in_range, refresh_summaries, rolling_active_accounts as rolling_accounts, summary_table
 from paymart.plans import corrections, jobs
 from paymart.plans.history import replay_deliveries
+from paymart.plans.ledger import RunLedger
 from paymart.schemas import FX_RATES, MART, PAYMENTS, PAYMENT_FIELDS, RATE_FIELDS
 from paymart.session import materialize, new_run_dir
 from paymart.sources.feeds import read_feed_table, read_rate_feed_table
@@ -34,6 +35,8 @@ RATE_DAY = dt.date(2022, 10, 28)
 RANGE_START = dt.date(2022, 10, 1)
 RANGE_END = dt.date(2022, 10, 31)
 SINCE = dt.datetime(2022, 10, 25)
+TRACE_SINCE = dt.datetime(2022, 10, 10)
+RUN_DAYS = (dt.date(2022, 10, 23), dt.date(2022, 10, 24), dt.date(2022, 10, 25))
 
 
 # ----------------------------------------------------------------- table access
@@ -220,7 +223,10 @@ def approx_active_accounts(spark, tables_dir) -> DataFrame:
 
 
 def approx_range_active_accounts(spark, tables_dir, start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
-    return metrics.approx_range_active_accounts(payments(spark, tables_dir), start, end)
+    """Active accounts of a range, answered from stored daily summaries."""
+    wh = warehouse_from(spark, tables_dir, "active-accounts", writes=())
+    refresh_summaries(wh)
+    return accounts_in_range(summary_table(wh).read(), start, end)
 
 
 def metrics_from_feed(spark, tables_dir, day: dt.date = RATE_DAY) -> DataFrame:
@@ -420,3 +426,24 @@ def rolling_active_accounts(spark, tables_dir) -> DataFrame:
     wh = warehouse_from(spark, tables_dir, "active-accounts", writes=())
     refresh_summaries(wh)
     return rolling_accounts(summary_table(wh).read())
+
+
+def account_retention(spark, tables_dir) -> DataFrame:
+    return accounts.account_retention(payments(spark, tables_dir))
+
+
+def trace_funds(spark, tables_dir, account: int | None = None, since: dt.datetime = TRACE_SINCE) -> DataFrame:
+    """Accounts that money of one account (by default the busiest sender) may have reached."""
+    stored = payments(spark, tables_dir)
+    account = accounts.busiest_sender(stored) if account is None else account
+    return accounts.trace_funds(stored, account, since)
+
+
+def roll_back_runs(spark, tables_dir, runs: int = 2) -> DataFrame:
+    """The mart after three daily runs, of which the latest ones were undone."""
+    wh = warehouse_from(spark, tables_dir, "roll-back")
+    feed, rates, ledger = payment_feed(spark, tables_dir), rate_feed(spark, tables_dir), RunLedger(wh)
+    for day in RUN_DAYS:
+        ledger.run(f"daily run {day}", lambda: jobs.daily_run(wh, feed, rates, day))
+    ledger.roll_back(runs)
+    return ledger.published().read(MART)

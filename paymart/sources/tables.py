@@ -73,16 +73,20 @@ class Warehouse:
         buckets_per_day: int | None = None,
         read_only: dict[str, DataFrame] | None = None,
         base: dict[str, DataFrame] | None = None,
+        versions: dict[str, int] | None = None,
     ):
         """``read_only`` maps table names to DataFrames read in place of a
         stored table, for tables a job only reads (no copy is made).
         ``base`` maps table names to DataFrames that hold the days not stored
-        here yet; a job that changes some days writes only those."""
+        here yet; a job that changes some days writes only those.
+        ``versions`` maps table names to the versions that are read, for a
+        view of the tables as they stood together."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets_per_day = buckets_per_day or 64
         self.read_only = dict(read_only or {})
         self.base = dict(base or {})
+        self.versions = dict(versions or {})
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -135,7 +139,7 @@ class Warehouse:
             rows = rows if days is None else rows.filter(day.isin(list(days)))
         else:
             table = self.table(spec.name)
-            held = table.parts()
+            held = table.parts(self.versions.get(spec.name))
             rows = table.read(days, held=held)
             if spec.name in self.base:
                 rest = self.base[spec.name].select(*spec.columns).withColumn(spec.day_column, spec.day_of())
@@ -153,7 +157,7 @@ class Warehouse:
         return self.table(f"{spec.name}_inc").read().select(*spec.columns)
 
     def read_rejects(self, name: str) -> DataFrame:
-        return self.table(f"{name}_rej").read()
+        return self.table(f"{name}_rej").read(version=self.versions.get(f"{name}_rej"))
 
     # --------------------------------------------------------------- writes
     def replace_increment(self, spec: TableSpec, rows: DataFrame) -> None:

@@ -91,6 +91,12 @@ class VersionedTable:
         """Make the given parts (all, if None) hold exactly ``rows``, which may have been read from them."""
         self.publish(self.write(rows), parts)
 
+    def restore(self, version: int) -> None:
+        """Make the table hold what it held in an earlier version; adds none if it does already."""
+        wanted = self.parts(version)
+        if self.parts() != wanted:
+            self._commit(wanted)
+
     def create(self) -> None:
         """Make the table, or what it holds now, empty."""
         self._commit({})
