@@ -74,6 +74,22 @@ def test_licences(docs, rows):
     assert "gpl-3.0" in {m["label"] for r in found for m in r["matches"]}
 
 
+def test_licence_notices_with_changed_words(spark):
+    """Any word outside the mandatory phrase may be changed, or another put in; one of the phrase may not."""
+    loose = tuple(n for n in licences.NOTICES if n.phrase)
+    texts, wanted = [], []
+    for notice in loose:
+        phrase = range(notice.required_at, notice.required_at + len(notice.required))
+        for k in range(len(notice.words)):
+            texts.append(" ".join(["So:", *notice.words[:k], "changed", *notice.words[k + 1 :]]))
+            wanted.append((notice, k not in phrase))
+        texts.append(" ".join([notice.words[0], "new", *notice.words[1:]]).upper())
+        wanted.append((notice, 0 not in phrase))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: {m["label"] for m in r["matches"]} for r in licences.scan_licences(docs, loose).collect()}
+    assert [n.label in found[i] for i, (n, _) in enumerate(wanted)] == [kept for _, kept in wanted]
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.char_length(text).cast("string")], ids=["sha256", "clashing"])
 def test_copies(docs, rows, digest):
     groups = defaultdict(list)
