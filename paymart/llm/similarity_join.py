@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.components import connected_components
-from paymart.llm.rows import join_decision, text_key
+from paymart.llm.rows import join_decision, join_wide, text_key
 from paymart.session import materialize
 
 #: N-gram frequencies are summed over so many hash buckets. Any order finds all links; a rare-first one compares less.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 #: Members of a list or family that are compared at once; larger ones are dealt out in blocks.
 BLOCK = 1024
 #: About so many members of a larger list or family stand in each of its blocks.
@@ -57,7 +57,7 @@ def _bucket_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, set_key (a digest of the set), parts and prefix (its rarest n-grams)."""
+    """Per document: node (its number), n_shingles, set_key (a digest of the set), parts and prefix (its rarest n-grams)."""
     frequency = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, words))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,7 +77,8 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     found = rows.mapInPandas(
         describe, "doc_id string, text_key long, n_shingles long, set_key binary, parts binary, prefix array<long>"
     )
-    return materialize(found.withColumn("doc_id", F.col("doc_id").cast("long")), label="shingles")
+    found = found.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("node", F.monotonically_increasing_id())
+    return materialize(found, label="shingles")
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
@@ -169,8 +170,10 @@ def _link_members(rows: DataFrame, key: str, compare: Callable, wide: DataFrame
 def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes that share a prefix n-gram and pass the filters, thinned to stars in each list."""
     postings = nodes.where(F.size("prefix") > 0).select("node", "n_shingles", F.posexplode("prefix").alias("at", "gram"))
-    sizes = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = materialize(postings.join(sizes, "gram"), label="postings")
+    sizes = materialize(postings.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), label="shared-grams")
+    sizes = sizes.withColumnRenamed("gram", "of")  # most n-grams are in one list only, which is dropped before the join
+    shared = join_wide(postings, sizes, F.col("gram") == F.col("of"), F.col("gram"), F.col("of"), "inner").drop("of")
+    shared = materialize(shared, label="postings")
 
     def compare(run: dict[str, np.ndarray]) -> Callable:
         n, at = run["n_shingles"], run["at"]
@@ -236,15 +239,15 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     also tells groups without ids apart; null for a text without n-grams).
     """
     described = _describe(docs, words, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "n_shingles", "parts", "prefix"))
-    nodes = materialize(
-        described.where("n_shingles > 0")
-        .groupBy("set_key")
-        .agg(first.alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "set_key", "first.*"),
-        label="nodes",
-    )
-    families = connected_components(_possible_links(nodes, percent))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "node"))
+    sets = described.where("n_shingles > 0").groupBy("set_key").agg(first.alias("first"), F.count(F.lit(1)).alias("n_rows"))
+    nodes = materialize(sets.select("set_key", "first.*", "n_rows"), label="nodes")
+    # Of documents with equal sets, all but the first are left out; the others stay where they are.
+    firsts = nodes.where("n_rows > 1").select("set_key", F.col("node").alias("first"))
+    copies = described.select("set_key", "node").join(firsts, "set_key").where("node <> first").select(F.col("node").alias("copy"))
+    copies = materialize(copies, label="copies")
+    one_each = join_wide(described, copies, F.col("node") == F.col("copy"), F.col("node"), F.col("copy"), "left_anti")
+    families = connected_components(_possible_links(one_each, percent))
     roots = connected_components(_true_links(docs, nodes, families, words, percent))
     named = nodes.select("node", "set_key", "doc_id").join(roots, "node", "left")
     names = named.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("doc_id").alias("component_id"))

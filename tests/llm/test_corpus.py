@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from paymart.llm import (
     components, exact_dedup, licences, mixing, packing, personal_data, quality, sharding, similarity_join, token_counts, token_files,
 )
+from paymart.llm import rows as decisions
 from paymart.llm.tokens import encoder, tokenizer_path
 
 COLUMNS = "doc_id long, text string, source string, size long, kept boolean, words string, `group` long, digest string"
@@ -290,7 +291,9 @@ def test_work_for_a_large_family_grows_with_its_members(spark, monkeypatch, stra
     assert compared.value < 4 * size  # all pairs of blocks would hold 50 times as many rows
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("small", [0, components.SMALL_ROWS])
+def test_components_of_a_long_chain(spark, monkeypatch, small):
+    monkeypatch.setattr(components, "SMALL_ROWS", small)
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 102), (102, 101), (5, 5)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {(r["node"], r["root"]) for r in found} == {(i, 0) for i in range(41)} | {(i, 100) for i in (100, 101, 102)}
@@ -437,3 +440,15 @@ def test_one_row_stays_of_repeated_and_missing_ids(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
         found = Counter((r["doc_id"], r["text"].lower().removesuffix(" end")) for r in stage(spark, docs, "").collect())
         assert found == Counter(wanted)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_documents_with_a_decision_are_shuffled(spark, monkeypatch, how):
+    rows_of = [(None if i % 50 == 0 else i, f"text {i}") for i in range(1000)]
+    docs = spark.createDataFrame(rows_of, "doc_id long, text string")
+    decided = docs.where("doc_id is null or doc_id < 20").select("doc_id", decisions.text_key().alias("text_key"), F.lit(1).alias("__mark"))
+    expected = sorted(map(str, decisions.join_decision(docs, decided, how).collect()))
+    monkeypatch.setattr(decisions, "SMALL_ROWS", 0)
+    assert sorted(map(str, decisions.join_decision(docs, decided, how).collect())) == expected
+    marked = decisions.mark_possible(docs, decisions.text_key(), decided, F.col("text_key"))
+    assert 39 <= marked.where("__possible").count() < 60
