@@ -2,8 +2,8 @@
 
 Delivered files are landed as line files (one Parquet file per delivered
 file: text fields plus lineage) in a landing folder.  A file stream reads
-them oldest first, a bounded number of files per micro-batch, so each file's
-effect becomes visible all at once.  Each micro-batch goes through ``foreachBatch``:
+them oldest first, in micro-batches of bounded size, and each file's effect
+becomes visible all at once.  Each micro-batch goes through ``foreachBatch``:
 
 * conform every line; quarantine the bad ones into a table partitioned by
   micro-batch id, replaced on a replay, so a line is never stored twice;
@@ -38,20 +38,21 @@ from paymart.sources.versions import VersionedTable
 STREAM_REJECT_COLUMNS = ["source_file", "line_no", "received_at", "business_day", "reasons", "raw_record"]
 
 
-#: One delivered file per micro-batch, so that each takes effect on its own.
-FILES_PER_BATCH = 1
+#: A micro-batch takes as many landed files as fit in this, so a backlog costs few batches.
+BATCH_BYTES = 1 << 30
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Landed line files as a stream, oldest file first, at most
-    ``files_per_batch`` files per micro-batch (bounded batches at any
-    backlog).  Files of one batch become visible together.  No file is too
-    old to be loaded: the age limit, which the source insists on, is a
-    thousand years.  Lines that the CSV reader found malformed stay marked."""
+def landed_stream(spark: SparkSession, landing_dir: str, schema, one_by_one: bool = False) -> DataFrame:
+    """Landed line files as a stream, oldest file first, in micro-batches of
+    bounded size at any backlog, or ``one_by_one``.  Files of one batch become
+    visible together.  No file is too old to be loaded: the age limit, which
+    the source insists on, is a thousand years.  Lines that the CSV reader
+    found malformed stay marked."""
+    limit = ("maxFilesPerTrigger", "1") if one_by_one else ("maxBytesPerTrigger", str(BATCH_BYTES))
     schema = StructType([*schema.fields, StructField("malformed_record", StringType())])
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", "365000d")
@@ -115,7 +116,7 @@ def start_feed_stream(
 ) -> StreamingQuery:
     loader.stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
     writer = (
-        landed_stream(spark, landing_dir, schema)
+        landed_stream(spark, landing_dir, schema, one_by_one="received_at" not in loader.order)
         .writeStream.foreachBatch(loader)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -129,7 +130,7 @@ def payment_loader(wh: Warehouse, upsert: bool = True, after_upsert=None) -> Fee
 
 
 def rate_loader(wh: Warehouse) -> FeedBatchLoader:
-    """Rates: the highest line number wins."""
+    """Rates: the highest line number wins.  Lines don't tell when they arrived, so files are loaded one by one."""
     return FeedBatchLoader(wh, FX_RATES, "fx_rates", ["line_no"])
 
 
@@ -170,7 +171,7 @@ def start_reject_counts(spark, wh: Warehouse, landing_dir: str, checkpoint_dir:
 
     The counts are the stream's state, kept in its checkpoint for as long as it lives, so
     a line counts toward its day however late it lands, and once even if the stream is
-    stopped.  After each file, the stored table is replaced by the new counts.
+    stopped.  After each micro-batch, the stored table is replaced by the new counts.
     """
     lines = V.conform_payment_feed(landed_stream(spark, landing_dir, FEED_SCHEMA)).where(F.size("reasons") > 0)
     counts = lines.select("business_day", F.explode("reasons").alias("reason"), "received_at").groupBy("business_day", "reason").agg(

@@ -121,3 +121,21 @@ def test_landed_csv_files_are_streamed_with_their_malformed_lines_rejected(spark
     rejects = S.read_stream_rejects(wh).collect()
     assert [(r["source_file"], r["line_no"]) for r in rejects] == [("b 1.csv", 3)]
     assert rejects[0]["received_at"].year == 2022
+
+
+def _backlog(scratch, files=3):
+    """Files that all landed before the stream starts: each changes one payment and has one bad line."""
+    now = dt.datetime.now().timestamp() - 3600
+    for i in range(files):
+        received = dt.datetime(2022, 10, 2 + i)
+        lines = [_line(OP1, str(i), "2022-10-01 09:00:00", source=f"b{i}.csv", line_no=9 - i, received=received),
+                 _line(OP2, "x", "2022-10-01 09:00:00", source=f"b{i}.csv", line_no=20, received=received)]
+        _land(f"{scratch}/landing", f"{i}.parquet", lines, now + i)
+    return f"{scratch}/landing", f"{scratch}/ckpt"
+
+
+def test_metrics_of_a_backlog_are_refreshed_once(spark, scratch):
+    wh, folders, refreshed = Warehouse(spark, f"{scratch}/wh"), _backlog(scratch), []
+    wh.init_tables()
+    _run(lambda: S.start_payment_stream(spark, wh, *folders, after_upsert=refreshed.append))
+    assert refreshed == [[dt.date(2022, 10, 1)]]
