@@ -139,3 +139,12 @@ def test_metrics_of_a_backlog_are_refreshed_once(spark, scratch):
     wh.init_tables()
     _run(lambda: S.start_payment_stream(spark, wh, *folders, after_upsert=refreshed.append))
     assert refreshed == [[dt.date(2022, 10, 1)]]
+
+
+def test_payments_of_a_backlog_are_written_once_and_the_latest_file_counts(spark, scratch):
+    wh, folders = Warehouse(spark, f"{scratch}/wh"), _backlog(scratch)
+    wh.init_tables()
+    before = wh.table(PAYMENTS.name).version()
+    _run(lambda: S.start_payment_stream(spark, wh, *folders))
+    assert [r["amount"] for r in wh.read(PAYMENTS).collect()] == [2]
+    assert wh.table(PAYMENTS.name).version() == before + 1
