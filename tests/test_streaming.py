@@ -148,3 +148,9 @@ def test_payments_of_a_backlog_are_written_once_and_the_latest_file_counts(spark
     _run(lambda: S.start_payment_stream(spark, wh, *folders))
     assert [r["amount"] for r in wh.read(PAYMENTS).collect()] == [2]
     assert wh.table(PAYMENTS.name).version() == before + 1
+
+
+def test_rejects_of_a_backlog_are_counted_in_one_batch(spark, scratch):
+    wh, folders = Warehouse(spark, f"{scratch}/wh"), _backlog(scratch)
+    _run(lambda: S.start_reject_counts(spark, wh, *folders))
+    assert [tuple(r) for r in S.reject_counts(wh).read().collect()] == [(dt.date(2022, 10, 1), "amount:bad_integer", 3, dt.datetime(2022, 10, 4), 0)]
