@@ -154,3 +154,12 @@ def test_rejects_of_a_backlog_are_counted_in_one_batch(spark, scratch):
     wh, folders = Warehouse(spark, f"{scratch}/wh"), _backlog(scratch)
     _run(lambda: S.start_reject_counts(spark, wh, *folders))
     assert [tuple(r) for r in S.reject_counts(wh).read().collect()] == [(dt.date(2022, 10, 1), "amount:bad_integer", 3, dt.datetime(2022, 10, 4), 0)]
+
+
+def test_days_of_a_backlog_close_in_one_batch(spark, scratch):
+    folders = _backlog(scratch)
+    handler = S.WatermarkedMetrics(Warehouse(spark, f"{scratch}/wh"), spark.createDataFrame([], FX_RATES.schema), dt.timedelta(hours=30))
+    _run(lambda: S.start_watermarked_metrics(spark, handler, *folders))
+    # The second file came in time, the third after the day had closed.
+    assert [tuple(r) for r in handler.read().collect()] == [(dt.date(2022, 10, 1), 430, 1, 1, 1, 1)]
+    assert spark.read.parquet(handler.clock_path).count() == 1
