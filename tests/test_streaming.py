@@ -163,3 +163,10 @@ def test_days_of_a_backlog_close_in_one_batch(spark, scratch):
     # The second file came in time, the third after the day had closed.
     assert [tuple(r) for r in handler.read().collect()] == [(dt.date(2022, 10, 1), 430, 1, 1, 1, 1)]
     assert spark.read.parquet(handler.clock_path).count() == 1
+
+
+def test_rejects_of_a_backlog_are_stored_in_one_batch(spark, scratch):
+    wh, folders = Warehouse(spark, f"{scratch}/wh"), _backlog(scratch)
+    _run(lambda: S.start_payment_stream(spark, wh, *folders, upsert=False))
+    found = S.read_stream_rejects(wh).orderBy("source_file").collect()
+    assert [(r["source_file"], r["line_no"], r["batch_id"]) for r in found] == [(f"b{i}.csv", 20, 0) for i in range(3)]
