@@ -41,6 +41,10 @@ STREAM_REJECT_COLUMNS = ["source_file", "line_no", "received_at", "business_day"
 #: A micro-batch takes as many landed files as fit in this, so a backlog costs few batches.
 BATCH_BYTES = 1 << 30
 
+#: Reject counts are a row for each day and reason, however long the feed. Every part of a
+#: stream's state is saved with every micro-batch, so a few parts do.
+COUNT_PARTS = 4
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, schema, one_by_one: bool = False) -> DataFrame:
     """Landed line files as a stream, oldest file first, in micro-batches of
@@ -184,7 +188,12 @@ def start_reject_counts(spark, wh: Warehouse, landing_dir: str, checkpoint_dir:
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", COUNT_PARTS)
+    try:
+        return writer.start()  # takes the settings as they are now, and keeps them
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
 
 
 # ------------------------------------------------------------------ live mart

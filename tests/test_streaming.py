@@ -156,6 +156,15 @@ def test_rejects_of_a_backlog_are_counted_in_one_batch(spark, scratch):
     assert [tuple(r) for r in S.reject_counts(wh).read().collect()] == [(dt.date(2022, 10, 1), "amount:bad_integer", 3, dt.datetime(2022, 10, 4), 0)]
 
 
+def test_state_of_reject_counts_has_few_parts_whatever_the_session_shuffles(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    landing, checkpoint = _backlog(scratch)
+    _run(lambda: S.start_reject_counts(spark, Warehouse(spark, f"{scratch}/wh"), landing, checkpoint))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != str(S.COUNT_PARTS)
+    state = f"{checkpoint.removeprefix('file:')}/state/0"
+    assert len([part for part in os.listdir(state) if part.isdigit()]) == S.COUNT_PARTS
+
+
 def test_days_of_a_backlog_close_in_one_batch(spark, scratch):
     folders = _backlog(scratch)
     handler = S.WatermarkedMetrics(Warehouse(spark, f"{scratch}/wh"), spark.createDataFrame([], FX_RATES.schema), dt.timedelta(hours=30))
