@@ -20,6 +20,7 @@ from paymart.functions.nulls import quote
 END = "(?![^x]|x)"
 
 UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}" + END
+LOWER_UUID_PATTERN = UUID_PATTERN.replace("A-F", "")
 
 # An optional minus sign and digits, optionally followed by '.' and zeros.
 INTEGER_PATTERN = "^(-?[0-9]+)([.]0+)?" + END
@@ -37,12 +38,13 @@ TIMESTAMP_PATTERN = (
 
 def uuid_sql(column: str) -> str:
     c = quote(column)
-    return f"CASE WHEN {c} RLIKE '{UUID_PATTERN}' THEN lower({c}) END"
+    # Most are lower-case already, and testing for that is cheaper than lower().
+    return f"CASE WHEN {c} RLIKE '{LOWER_UUID_PATTERN}' THEN {c} WHEN {c} RLIKE '{UUID_PATTERN}' THEN lower({c}) END"
 
 
 def integer_sql(column: str) -> str:
     c = quote(column)
-    return f"CASE WHEN {c} RLIKE '{INTEGER_PATTERN}' THEN try_cast(regexp_extract({c}, '{INTEGER_PATTERN}', 1) AS BIGINT) END"
+    return f"CASE WHEN {c} RLIKE '{INTEGER_PATTERN}' THEN try_cast(substring_index({c}, '.', 1) AS BIGINT) END"
 
 
 def text_sql(column: str, max_bytes: int) -> str:
@@ -59,7 +61,9 @@ def wall_clock_sql(column: str) -> str:
         f"CASE WHEN {time_part} = '' THEN '00:00:00' ELSE {time_part} END, '.', "
         f"rpad(substring(regexp_extract({c}, '{p}', 3), 1, 3), 3, '0'))"
     )
-    return f"CASE WHEN {c} RLIKE '{p}' THEN try_cast({canonical} AS TIMESTAMP_NTZ) END"
+    # Text with three fraction digits and no offset, the usual form, is canonical as it is.
+    usual = f"length({c}) = 23 AND NOT endswith({c}, 'Z')"
+    return f"CASE WHEN {c} RLIKE '{p}' THEN try_cast(CASE WHEN {usual} THEN {c} ELSE {canonical} END AS TIMESTAMP_NTZ) END"
 
 
 def rate_sql(column: str) -> str:

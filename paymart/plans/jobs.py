@@ -77,7 +77,8 @@ def load_feed(
         return out
     day_col = spec.day_of()
     conformed = _conformer(spec)(wh.without_withdrawn(feed))
-    scoped = conformed.filter(F.col("business_day").isin(days) | F.col("business_day").isNull())
+    # Undated lines are in scope, too. The day is named once, as the filter parses it anew for each mention.
+    scoped = conformed.filter(F.coalesce("business_day", F.lit(days[0])).isin(days))
     scoped = materialize(scoped, run.stage_path(f"{spec.name}_lines"))
     if strict:
         n = V.rejects(scoped, days).count()

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from paymart.functions.conform import integer_sql, uuid_sql
 from paymart.operators import validate as V
 from paymart.schemas import FEED_SCHEMA, RATE_FEED_SCHEMA
 
@@ -156,3 +157,23 @@ def test_increment_dedupes_and_flags_conflicts(spark):
     conformed = V.conform_payment_feed(spark.createDataFrame([same, upper, other, changed], FEED_SCHEMA))
     checked = {r["operation_id"]: r["conflict"] for r in V.payments_increment(conformed).collect()}
     assert checked == {GOOD["operation_id"]: False, "00000000-0000-0000-0000-00000000000b": True}
+
+
+@pytest.mark.parametrize(
+    "text,micros",
+    [
+        ("2022-10-01 10:00:00.123", 123000),
+        ("2022-10-01T10:00:00.123", 123000),
+        ("2022-10-01 10:00:00.12Z", 120000),  # as long as the usual form
+        ("2022-10-01 10:00:00.1239", 123000),
+        ("2022-10-01 10:00:00.5+03:00", 500000),
+    ],
+)
+def test_usual_and_other_forms_of_a_timestamp_give_the_written_digits(spark, text, micros):
+    row = conform_one(spark, transaction_dt=text)
+    assert (row["transaction_dt"], row["reasons"]) == (dt.datetime(2022, 10, 1, 10, 0, 0, micros), [])
+
+
+def test_a_usual_line_is_matched_once_for_each_integer_and_uuid():
+    assert "regexp_extract" not in integer_sql("amount")
+    assert uuid_sql("operation_id").index("THEN `operation_id`") < uuid_sql("operation_id").index("lower(")
