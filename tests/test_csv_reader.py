@@ -36,6 +36,16 @@ def test_binds_by_header_name_and_numbers_lines(spark, scratch):
     ]
 
 
+def test_fields_are_looked_up_for_each_line_only_if_headers_differ(spark, scratch):
+    for name, text in {"1.csv": "c,a,b\n3,1,2\n", "2.csv": "c,a,b\n6,4,5\n", "3.csv": "a,b,c\n7,8,9\n"}.items():
+        _write(scratch, name, text)
+    for files, looked_up in ((["1.csv", "2.csv"], False), (["1.csv", "2.csv", "3.csv"], True)):
+        lines = read_delimited(spark, scratch, files, FIELDS)
+        found = sorted((r["source_file"], r["a"], r["b"], r["c"]) for r in lines.collect())
+        assert found == [("1.csv", "1", "2", "3"), ("2.csv", "4", "5", "6"), ("3.csv", "7", "8", "9")][: len(files)]
+        assert ("array_position" in lines._jdf.queryExecution().optimizedPlan().toString()) == looked_up
+
+
 def test_wrong_field_count_is_flagged(spark, scratch):
     _write(scratch, "f.csv", "a,b,c\n1,2\n1,2,3,4\n")
     rows = read_delimited(spark, scratch, ["f.csv"], FIELDS).orderBy("line_no").collect()
