@@ -8,42 +8,52 @@ merge key holds the row's day, this is computed over the touched days only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.schemas import TableSpec
+from paymart.sources.tables import BUCKETS_PER_DAY, hash_bucket
 
 
-def upsert_rows(target: DataFrame, increment: DataFrame, spec: TableSpec) -> DataFrame:
+def upsert_rows(
+    target: DataFrame, increment: DataFrame, spec: TableSpec, order: Sequence[str] = (), buckets: int = BUCKETS_PER_DAY
+) -> DataFrame:
     """New content of the target's rows after upserting ``increment``.
 
-    ``target`` should be limited to the days the increment touches; the
-    increment must have one row per key (see
-    :func:`paymart.operators.validate.dedupe_by_key`).
-
-    Two joins keep a key stored many times from landing in one task:
+    ``target`` should be limited to the days the increment touches.  The
+    increment has one row per key, or with ``order``, any number of them, of
+    which the one that sorts last by these columns counts.
 
-    * stored rows left-join the increment on the merge key: matched rows take
-      the new values and keep their multiplicity.  The stored side is the
-      streamed side, which adaptive skew handling may split;
-    * increment rows whose key is not stored are added, found by an anti join
-      against the *distinct* stored keys (collapsed map-side first).
+    Both sides are shuffled once, by day and by a hash of the table's hash
+    columns, which are part of the merge key.  That is also how the table is
+    stored, so the result can be written as it lies
+    (see :func:`paymart.sources.tables.in_place`).  The rows of one key are
+    neighbours there: new ones first, the last by ``order`` leading.  They are
+    kept on disk if they are many.
     """
-    key = list(spec.merge_key)
-    values = spec.value_columns
-    new = increment.select(
-        *key, *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_has_new")
-    )
-    old = target.select(*key, *values)
-    updated = old.join(new, key, "left").select(
-        *key,
-        *[
-            F.when(F.col("_has_new"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-            for c in values
-        ],
+    key, values = list(spec.merge_key), spec.value_columns
+    old = target.select(*spec.columns, F.lit(False).alias("_new"))
+    new = increment.select(*spec.columns, *order, F.lit(True).alias("_new"))
+    rows = old.unionByName(new, allowMissingColumns=True)
+    rows = rows.select("*", spec.day_of().alias("_day"), hash_bucket(spec, buckets).alias("_bucket")).repartition("_day", "_bucket")
+    group = Window.partitionBy("_day", "_bucket", *key).orderBy(F.desc("_new"), *map(F.desc, order))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.select(
+        *spec.columns,
+        "_new",
+        F.row_number().over(group).alias("_at"),
+        F.first(F.struct("_new", *values)).over(whole).alias("_first"),
+        F.last("_new").over(whole).alias("_not_stored"),
     )
-    inserted = increment.join(target.select(*key).distinct(), key, "left_anti")
-    return updated.select(*spec.columns).unionByName(inserted.select(*spec.columns))
+    # As in a join, a key with a null equals no other.
+    known = reduce(and_, [F.col(c).isNotNull() for c in key])
+    kept = rows.where(~F.col("_new") | ~known | (F.col("_not_stored") & (F.col("_at") == 1)))
+    updated = {c: F.when(known & F.col("_first._new"), F.col(f"_first.{c}")).otherwise(F.col(c)).alias(c) for c in values}
+    return kept.select(*[updated.get(c, c) for c in spec.columns])
 
 
 def classify_changes(increment: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:

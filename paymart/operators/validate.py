@@ -193,6 +193,21 @@ def rejects(conformed: DataFrame, days: Sequence[dt.date], undated_once: bool =
     )
 
 
+def _lines_where(condition: Column, conformed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # A plain filter on the reasons would move below the projections and conform each line once more.
+    return conformed.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def valid_lines(conformed: DataFrame) -> DataFrame:
+    """Lines just conformed that have no reasons, without the columns that tell of them."""
+    return _lines_where(F.size("reasons") == 0, conformed, [c for c in conformed.columns if c not in ("reasons", "raw_record")])
+
+
+def rejected_lines(conformed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the lines just conformed that have reasons."""
+    return _lines_where(F.size("reasons") > 0, conformed, columns)
+
+
 def valid_rows(conformed: DataFrame, spec: TableSpec, days: Sequence[dt.date] | None = None) -> DataFrame:
     """Valid lines (no reasons), optionally of some business days, as table rows."""
     ok = conformed.filter(F.size("reasons") == 0)

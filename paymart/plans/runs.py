@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from paymart.operators.merge import upsert_rows
 from paymart.session import shared_dir
 from paymart.sources.tables import StopRequested, Warehouse
 
@@ -63,16 +64,15 @@ class Run:
         self.mark("job", "finished")
 
 
-def upsert_step(run: Run, spec, increment, touched_days) -> None:
+def upsert_step(run: Run, spec, increment, touched_days, order=()) -> None:
     """Write the new content of the touched days, then put it in place."""
-    from paymart.operators.merge import upsert_rows
-
     if touched_days:
-        replace_step(run, spec, upsert_rows(run.wh.read_days(spec, touched_days), increment, spec), touched_days)
+        stored = run.wh.read_days(spec, touched_days)
+        replace_step(run, spec, upsert_rows(stored, increment, spec, order, run.wh.buckets_per_day), touched_days)
 
 
 def replace_step(run: Run, spec, rows, touched_days) -> None:
-    """Write ``rows`` as the new content of the touched days, then put it in place."""
+    """Write ``rows``, the result of an upsert, as the new content of the touched days, then put it in place."""
     step, days = spec.name, {"days": [d.isoformat() for d in touched_days]}
     write = run.wh.write_days(spec, rows)
     run.mark(step, "staged", days)

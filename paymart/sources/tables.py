@@ -18,7 +18,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -42,6 +42,22 @@ class StopRequested(RuntimeError):
     """Raised by a job asked to stop at a given step (used to exercise restarts)."""
 
 
+#: Groups that the rows of a day are spread over.
+BUCKETS_PER_DAY = 64
+
+
+def hash_bucket(spec: TableSpec, buckets: int) -> Column:
+    """The group that a row belongs to within its day, by the table's hash columns."""
+    return F.pmod(F.xxhash64(*spec.hash_columns), F.lit(max(1, buckets)))
+
+
+def in_place(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows with their day column, sorted within each task as the table prescribes, but not moved."""
+    if spec.day_source is not None:
+        df = df.withColumn(spec.day_column, spec.day_of())
+    return df.sortWithinPartitions(spec.day_column, *spec.sort_columns)
+
+
 def clustered(df: DataFrame, spec: TableSpec, buckets_per_day: int) -> DataFrame:
     """Rows with their day column, spread by a hash of the table's hash
     columns into ``buckets_per_day`` groups per day, sorted by day then the
@@ -54,9 +70,8 @@ def clustered(df: DataFrame, spec: TableSpec, buckets_per_day: int) -> DataFrame
     """
     if spec.day_source is not None:
         df = df.withColumn(spec.day_column, spec.day_of())
-    bucket = F.pmod(F.xxhash64(*spec.hash_columns), F.lit(max(1, buckets_per_day)))
     return (
-        df.withColumn("_bucket", bucket)
+        df.withColumn("_bucket", hash_bucket(spec, buckets_per_day))
         .hint("rebalance", spec.day_column, "_bucket")
         .drop("_bucket")
         .sortWithinPartitions(spec.day_column, *spec.sort_columns)
@@ -83,7 +98,7 @@ class Warehouse:
         view of the tables as they stood together."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets_per_day = buckets_per_day or 64
+        self.buckets_per_day = buckets_per_day or BUCKETS_PER_DAY
         self.read_only = dict(read_only or {})
         self.base = dict(base or {})
         self.versions = dict(versions or {})
@@ -165,8 +180,10 @@ class Warehouse:
         self.table(f"{spec.name}_inc").replace(clustered(rows.select(*spec.columns), spec, self.buckets_per_day))
 
     def write_days(self, spec: TableSpec, rows: DataFrame) -> str:
-        """Store the new content of some days without showing it yet; returns the name of the write."""
-        return self.table(spec.name).write(clustered(rows.select(*spec.columns), spec, self.buckets_per_day))
+        """Store the new content of some days without showing it yet; returns the name of the write.
+
+        ``rows`` lie as :func:`paymart.operators.merge.upsert_rows` leaves them."""
+        return self.table(spec.name).write(in_place(rows.select(*spec.columns), spec))
 
     def publish(self, spec: TableSpec, write: str, days: Iterable[dt.date]) -> None:
         """Make the table's ``days`` hold exactly what a write stored."""

@@ -8,8 +8,8 @@ becomes visible all at once.  Each micro-batch goes through ``foreachBatch``:
 * conform every line; quarantine the bad ones into a table partitioned by
   micro-batch id, replaced on a replay, so a line is never stored twice;
 * keep, per merge key, the line of the latest file then the highest line
-  number (``max_by``, one aggregation);
-* upsert through the same staged, restartable path as the batch import,
+  number;
+* upsert it, in the same shuffle, through the same staged, restartable path as the batch import,
   under a run named after the batch id; a micro-batch replayed after a
   crash repeats its upsert, which changes nothing the second time.
 
@@ -92,19 +92,13 @@ class FeedBatchLoader:
         conform = V.conform_payment_feed if self.spec is PAYMENTS else V.conform_rate_feed
         run = Run(self.wh, f"stream:{self.name}:{self.stream}:{batch_id}")
         lines = materialize(conform(batch), run.stage_path("lines"))
-        cols = [c for c in STREAM_REJECT_COLUMNS if c in lines.columns]
-        (
-            lines.filter(F.size("reasons") > 0)
-            .select(*cols)
-            .write.mode("overwrite")
-            .parquet(f"{self.rejects_path()}/batch_id={batch_id}")
-        )
+        rejected = V.rejected_lines(lines, [c for c in STREAM_REJECT_COLUMNS if c in lines.columns])
+        rejected.write.mode("overwrite").parquet(f"{self.rejects_path()}/batch_id={batch_id}")
         touched = []
         if self.upsert:
             valid = lines.filter(F.size("reasons") == 0)
-            inc = materialize(V.latest_per_key(valid, self.spec, self.order), run.stage_path("increment"))
-            touched = distinct_days(inc.select(self.spec.day_of().alias("day")))
-            upsert_step(run, self.spec, inc, touched)
+            touched = distinct_days(valid, "business_day")
+            upsert_step(run, self.spec, valid, touched, self.order)
         if self.after_upsert is not None and touched:
             self.after_upsert(touched)
         run.finish()

@@ -11,6 +11,7 @@ from paymart.operators import metrics as M
 from paymart.operators.merge import classify_changes, upsert_rows
 from paymart.plans import queries as q
 from paymart.schemas import PAYMENTS
+from paymart.sources.tables import Warehouse
 
 T = dt.datetime(2022, 10, 1, 9, 0)
 
@@ -28,6 +29,18 @@ def test_upsert_keeps_multiplicity_and_adds_new_keys(spark):
     assert sorted((r["operation_id"], r["amount"]) for r in again.collect()) == out
 
 
+def test_upsert_takes_the_last_line_and_moves_each_row_once(spark, scratch):
+    target = spark.createDataFrame([_p("a", 1), _p("a", 2), _p(None, 3)], PAYMENTS.schema)
+    lines = spark.createDataFrame([(*_p("a", 10), 1), (*_p("a", 11), 2), (*_p("b", 5), 4), (*_p("b", 4), 3), (*_p("b", 5), 4)], "struct<" + ",".join(
+        f"{f.name}:{f.dataType.simpleString()}" for f in PAYMENTS.schema) + ",line_no:int>")
+    merged = upsert_rows(target, lines, PAYMENTS, ["line_no"])
+    assert sorted((r["operation_id"] or "", r["amount"]) for r in merged.collect()) == [("", 3), ("a", 11), ("a", 11), ("b", 5)]
+    wh = Warehouse(spark, scratch)
+    wh.publish(PAYMENTS, wh.write_days(PAYMENTS, merged), [T.date()])
+    assert wh.read(PAYMENTS).count() == 4
+    assert _plan(upsert_rows(target, lines, PAYMENTS, ["line_no"])).count(") Exchange\n") == 1
+
+
 def test_classify_changes_names_columns(spark):
     target = spark.createDataFrame([_p("a", 1), _p("a", 1, status="queued"), _p("c", 3)], PAYMENTS.schema)
     inc = spark.createDataFrame([_p("a", 10), _p("c", 3), _p("d", 4)], PAYMENTS.schema)
