@@ -24,7 +24,7 @@ def of_file(feed: DataFrame, name: str) -> DataFrame:
 
 def preview_file(feed: DataFrame, payments: DataFrame, rates: DataFrame, name: str) -> DataFrame:
     """Each day's metrics before and after loading a file, for the days that it touches; nothing is stored."""
-    valid = V.conform_payment_feed(of_file(feed, name)).where(F.size("reasons") == 0)
+    valid = V.valid_lines(V.conform_payment_feed(of_file(feed, name)))
     increment = materialize(V.latest_per_key(valid, PAYMENTS), label="preview")
     day = PAYMENTS.day_of()
     touched = distinct_days(increment.select(day.alias("day")))
@@ -48,17 +48,16 @@ def withdraw_file(wh: Warehouse, feed: DataFrame, name: str, before: int) -> lis
     deliveries = materialize(of_file(feed, name).select("source_file", "received_at").distinct(), label="deliveries")
     if deliveries.isEmpty():
         return []
-    lines = V.conform_payment_feed(feed).where(F.size("reasons") == 0)
+    lines = V.valid_lines(V.conform_payment_feed(feed))
     days = distinct_days(of_file(lines, name), "business_day")
     if days:
         others = lines.where(F.col("business_day").isin(days)).join(deliveries, ["source_file", "received_at"], "left_anti")
-        increment = materialize(V.latest_per_key(others, PAYMENTS), run.stage_path("increment"))
         given = wh.table(PAYMENTS.name).read(days, version=before)
         if PAYMENTS.name in wh.base:
             held = [dt.date.fromisoformat(part) for part in wh.table(PAYMENTS.name).parts(before)]
             rest = wh.base[PAYMENTS.name].withColumn(PAYMENTS.day_column, PAYMENTS.day_of()).where(F.col(PAYMENTS.day_column).isin([d for d in days if d not in held]))
             given = given.unionByName(rest)
-        replace_step(run, PAYMENTS, upsert_rows(given, increment, PAYMENTS), days)
+        replace_step(run, PAYMENTS, upsert_rows(given, others, PAYMENTS, V.LATEST, wh.buckets_per_day), days)
         refresh_mart(run, days)
     rejected = wh.read_rejects(PAYMENTS.name)
     touched = distinct_days(of_file(rejected, name), "load_day")
