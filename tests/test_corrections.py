@@ -74,6 +74,18 @@ def test_history_keeps_each_version_once(spark, wh):
     assert versions() == wanted
 
 
+def test_history_of_many_deliveries_writes_payments_once(spark, wh):
+    jobs.merge_whole_feed(wh, PAYMENTS, feed(spark, (1, "10", DAY, "old.csv", EARLY), (2, "5", DAY, "old.csv", EARLY)))
+    version, at = wh.table("payments").version(), [LATE + dt.timedelta(days=i) for i in range(3)]
+    # The second delivery comes back to an earlier amount, the third repeats it and adds a line.
+    lines = feed(spark, (1, "12", DAY, "a.csv", at[0]), (1, "11", DAY, "b.csv", at[1]), (1, "10", DAY, "b.csv", at[1]), (1, "10", DAY, "c.csv", at[2]), (3, "1", NEXT, "c.csv", at[2]))
+    kept = history.replay_deliveries(wh, lines, rates(spark))
+    found = sorted((r["run"], r["date_update"], r["amount_total"], r["cnt_transactions"], r["cnt_accounts_make_transactions"]) for r in kept.read().collect())
+    assert found == [(1, DAY, 17, 2, 1), (2, DAY, 15, 2, 1), (3, NEXT, 1, 1, 1)]
+    assert sorted((r["date_update"], r["amount_total"]) for r in wh.read(MART).collect()) == [(DAY, 15), (NEXT, 1)]
+    assert stored(wh) == [("1", 10), ("2", 5), ("3", 1)] and wh.table("payments").version() == version + 1
+
+
 def test_files_land_once_and_wrong_headers_are_all_named(spark, scratch):
     local = scratch.removeprefix("file:")
     os.makedirs(f"{local}/in")
