@@ -248,9 +248,7 @@ class WatermarkedMetrics:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.wh.spark
-        lines = V.conform_payment_feed(batch).filter(
-            (F.size("reasons") == 0) & F.col("business_day").isNotNull()
-        )
+        lines = V.valid_lines(V.conform_payment_feed(batch))
         on_time = lines.filter(F.col("received_at") <= self._close_at())
         (
             on_time.select(*PAYMENTS.columns, "business_day", "received_at", "source_file", "line_no")
