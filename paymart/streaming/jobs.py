@@ -91,7 +91,9 @@ class FeedBatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         conform = V.conform_payment_feed if self.spec is PAYMENTS else V.conform_rate_feed
         run = Run(self.wh, f"stream:{self.name}:{self.stream}:{batch_id}")
-        lines = materialize(conform(batch), run.stage_path("lines"))
+        lines = conform(batch)
+        if self.upsert:
+            lines = materialize(lines, run.stage_path("lines"))
         rejected = V.rejected_lines(lines, [c for c in STREAM_REJECT_COLUMNS if c in lines.columns])
         rejected.write.mode("overwrite").parquet(f"{self.rejects_path()}/batch_id={batch_id}")
         touched = []
@@ -171,7 +173,8 @@ def start_reject_counts(spark, wh: Warehouse, landing_dir: str, checkpoint_dir:
     a line counts toward its day however late it lands, and once even if the stream is
     stopped.  After each micro-batch, the stored table is replaced by the new counts.
     """
-    lines = V.conform_payment_feed(landed_stream(spark, landing_dir, FEED_SCHEMA)).where(F.size("reasons") > 0)
+    lines = V.conform_payment_feed(landed_stream(spark, landing_dir, FEED_SCHEMA))
+    lines = V.rejected_lines(lines, ["business_day", "reasons", "received_at"])
     counts = lines.select("business_day", F.explode("reasons").alias("reason"), "received_at").groupBy("business_day", "reason").agg(
         F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("last_received_at")
     )

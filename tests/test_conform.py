@@ -177,3 +177,15 @@ def test_usual_and_other_forms_of_a_timestamp_give_the_written_digits(spark, tex
 def test_a_usual_line_is_matched_once_for_each_integer_and_uuid():
     assert "regexp_extract" not in integer_sql("amount")
     assert uuid_sql("operation_id").index("THEN `operation_id`") < uuid_sql("operation_id").index("lower(")
+
+
+def test_choosing_lines_does_not_conform_them_again(spark):
+    text = {f.name: F.col("id").cast(f.dataType).alias(f.name) for f in FEED_SCHEMA if f.name != "received_at"}
+    conformed = V.conform_payment_feed(spark.range(1).select(*text.values()))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    checks = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("octet_length")
+    try:
+        assert checks(V.valid_lines(conformed)) == checks(V.rejected_lines(conformed, ["reasons"])) == checks(conformed) == 3
+        assert checks(conformed.where(F.size("reasons") == 0)) > 3
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
