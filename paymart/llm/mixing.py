@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ GROUPS = 4096
 PASSES = 4
 #: More patterns than this are no mixing plan; the driver refuses to gather them.
 MAX_PATTERNS = 100_000
+#: For each pattern: copies of all its documents, words to take once more, and its first source's size and target.
+PLAN = pa.schema({
+    "sources": pa.list_(pa.string()), "every": pa.int64(), "extra": pa.int64(), "source_size": pa.int64(), "target": pa.float64(),
+})
 
 
 def share_targets(sizes: dict[str | None, int], weights: tuple[float, ...], max_repeats: int) -> dict[str | None, float]:
@@ -148,13 +153,12 @@ def mix_sources(
             sizes[s] += words
     targets = share_targets(sizes, weights, max_repeats)
     taken = route(patterns, targets, max_repeats)
-    plan = spark.createDataFrame(
-        [
-            (list(m), taken[m] // w if w else 0, taken[m] % w if w else 0, sizes[m[0]] if m else 0, targets[m[0]] if m else 0.0)
-            for m, w in patterns.items()
-        ],
-        "sources array<string>, every long, extra long, source_size long, target double",
-    )
+    plan = [
+        (list(m), taken[m] // w if w else 0, taken[m] % w if w else 0, sizes[m[0]] if m else 0, targets[m[0]] if m else 0.0)
+        for m, w in patterns.items()
+    ]
+    # An Arrow table, unlike a list, reaches Spark without Python workers, which would stay in memory.
+    plan = spark.createDataFrame(pa.Table.from_pylist([dict(zip(PLAN.names, row)) for row in plan], PLAN))
     luck = F.xxhash64(F.lit(seed), "doc_id", "text_key")
     rows = (
         rows.join(F.broadcast(plan), "sources")

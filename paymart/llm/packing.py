@@ -68,6 +68,7 @@ def document_frequency(remainders: DataFrame, dtype: np.dtype) -> np.ndarray:
     """In how many remainders each token occurs, over the whole corpus; as long as the vocabulary at most."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder.cache_clear()  # this worker may have encoded texts; its memory of words, some 300 MB, is of no more use
         total = np.zeros(1 << 8 * dtype.itemsize if dtype.itemsize == 2 else 1 << 20, np.int64)
         for batch in batches:
             for rest in batch["rest"]:

@@ -376,6 +376,25 @@ def test_packing_uses_every_id_once(docs, rows):
         assert all(zlib.crc32(np.array(wanted[key][a : a + n], "<u4").tobytes()) == crc for a, n, crc in parts)
 
 
+def test_python_workers_keep_no_words_after_encoding(spark):
+    path = tokenizer_path()
+    tasks = spark.range(0, 64, numPartitions=64)
+
+    def encode(batches):
+        for batch in batches:
+            encoder(path).encode(["some words"])
+            yield batch
+
+    def held(batches):
+        for batch in batches:
+            yield batch.assign(id=encoder.cache_info().currsize)
+
+    tasks.mapInPandas(encode, "id long").collect()
+    assert {r["id"] for r in tasks.mapInPandas(held, "id long").collect()} == {1}
+    packing.document_frequency(tasks.select(F.lit(b"\1\0").alias("rest")), np.dtype("<u2"))
+    assert {r["id"] for r in tasks.mapInPandas(held, "id long").collect()} == {0}
+
+
 def test_related_documents_meet_from_the_whole_corpus(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCS", 64)
     random = np.random.default_rng(1)
